@@ -39,6 +39,9 @@ from tonality.operators.features import NUM_BUCKETS, term_counts
 from tonality.session import checkpoint_dir
 
 _CHUNK = 1 << 16
+# Largest partitions x dimension product whose partial vectors are summed on the driver directly
+# (16M doubles, 128 MB in total); beyond it the sum is distributed by vector chunk.
+DRIVER_SUM_LIMIT = 1 << 24
 
 
 # ----------------------------------------------------------------------------------------------
@@ -223,12 +226,18 @@ def _pass(design: DataFrame, mode: str, w: np.ndarray, p: np.ndarray | None,
             names=["kind", "chunk", "part"])
 
     partial = design.mapInArrow(run, "kind int, chunk int, part array<double>")
-    summed = (
-        partial.withColumn("v", array_to_vector("part"))
-        .groupBy("kind", "chunk").agg(Summarizer.sum(F.col("v")).alias("s"))
-        .select("kind", "chunk", vector_to_array("s").alias("s"))
-        .collect()
-    )
+    n_parts = design.rdd.getNumPartitions()
+    if n_parts * dim <= DRIVER_SUM_LIMIT:
+        # Few partitions times a small dimension: the partial vectors are summed as they arrive.
+        summed = _sum_on_driver(partial.collect())
+    else:
+        # Otherwise each chunk of the vector is summed by its own task before reaching the driver.
+        summed = (
+            partial.withColumn("v", array_to_vector("part"))
+            .groupBy("kind", "chunk").agg(Summarizer.sum(F.col("v")).alias("s"))
+            .select("kind", "chunk", vector_to_array("s").alias("s"))
+            .collect()
+        )
     w_b.destroy()
     if p_b is not None:
         p_b.destroy()
@@ -244,6 +253,15 @@ def _pass(design: DataFrame, mode: str, w: np.ndarray, p: np.ndarray | None,
     return loss, out[0], (out[1] if mode == "fg" else None)
 
 
+def _sum_on_driver(rows) -> list[dict]:
+    totals: dict[tuple[int, int], np.ndarray] = {}
+    for row in rows:
+        key = (row["kind"], row["chunk"])
+        vec = np.asarray(row["part"], dtype=np.float64)
+        totals[key] = totals[key] + vec if key in totals else vec
+    return [{"kind": k, "chunk": c, "s": v} for (k, c), v in totals.items()]
+
+
 def newton_cg(design: DataFrame, dim: int, c_reg: float = 1.0, tol: float = 1e-8,
               max_newton: int = 100, max_cg: int = 500) -> tuple[np.ndarray, int, float]:
     """Minimise the penalised log-loss over ``design`` rows ``(idx, val, y in ±1, c copies)``."""
