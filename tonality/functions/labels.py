@@ -22,7 +22,7 @@ ASCII_SPACE = r"[ \t\n\x0B\f\r]"
 
 # A decimal number with optional sign, fraction and exponent, surrounded by optional white space.
 _DECIMAL = (
-    rf"^{ASCII_SPACE}*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?){ASCII_SPACE}*$"
+    rf"\A{ASCII_SPACE}*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?){ASCII_SPACE}*\z"
 )
 
 # Reasons a labelled review is unusable, in the order they are tested.
@@ -70,7 +70,7 @@ def null_na_markers(c: Column | str) -> Column:
 
 def is_blank(c: Column | str) -> Column:
     """True when nothing is left after removing ASCII white space (the empty string included)."""
-    return _col(c).rlike(f"^{ASCII_SPACE}*$")
+    return _col(c).rlike(rf"\A{ASCII_SPACE}*\z")
 
 
 def rejection_reason(text: Column | str, sentiment: Column | str) -> Column:

@@ -31,8 +31,8 @@ def _col(c: Column | str) -> Column:
 def tokenize_whitespace(c: Column | str) -> Column:
     """Lower-case and split on each ASCII white-space character; null text gives null."""
     lowered = F.lower(_col(c))
-    trimmed = F.regexp_replace(lowered, f"{ASCII_SPACE}+$", "")
-    return F.when(lowered.rlike(f"^{ASCII_SPACE}+$"), F.array().cast("array<string>")).otherwise(
+    trimmed = F.regexp_replace(lowered, rf"{ASCII_SPACE}+\z", "")
+    return F.when(lowered.rlike(rf"\A{ASCII_SPACE}+\z"), F.array().cast("array<string>")).otherwise(
         F.split(trimmed, ASCII_SPACE, -1)
     )
 
@@ -55,10 +55,16 @@ def remove_stop_words(tokens: Column | str, words: Sequence[str]) -> Column:
 
 
 def bigrams(tokens: Column | str) -> Column:
-    """Adjacent token pairs joined by one space; arrays shorter than two give an empty array."""
+    """Adjacent token pairs joined by one space; arrays shorter than two give an empty array.
+
+    The pairs zip the array without its last element with the array without its first, so the
+    lambda never refers to ``tokens``: a lambda that indexed into it would re-evaluate the whole
+    token expression (regex and stop-word filter) once per element, quadratic in the text length.
+    """
     t = _col(tokens)
-    head = F.slice(t, 1, F.greatest(F.size(t) - 1, F.lit(0)))
-    return F.transform(head, lambda x, i: F.concat(x, F.lit(" "), F.element_at(t, i + 2)))
+    n = F.greatest(F.size(t) - 1, F.lit(0))
+    return F.zip_with(F.slice(t, 1, n), F.slice(t, 2, n),
+                      lambda a, b: F.concat(a, F.lit(" "), b))
 
 
 def ngram_terms(tokens: Column | str) -> Column:

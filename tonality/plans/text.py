@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tonality.functions import text as T
 from tonality.operators import corpus_stats, features
+from tonality.plans import duckdb_sql as D
 from tonality.plans.inputs import distinct_incoming, incoming, reviews, stop_words
 
 
@@ -131,3 +132,103 @@ def vocabulary_size_approx(spark: SparkSession, root: str) -> DataFrame:
 def frequent_terms_approx(spark: SparkSession, root: str, min_share: float = 0.01) -> DataFrame:
     rows = reviews(spark, root).where(F.col("text").isNotNull())
     return corpus_stats.frequent_terms(rows, T.tokenize_words("text"), min_share)
+
+
+# ----------------------------------------------------------------------------------------------
+# Reference statements in DuckDB SQL, over the tables as views; the tests compare each job with its
+# statement. Hash-bucket jobs have none: MurmurHash3 is checked in the tests against a plain Python
+# implementation instead.
+# ----------------------------------------------------------------------------------------------
+
+# One row per distinct review with text.
+_DISTINCT_TEXTS = "SELECT DISTINCT review_id, text FROM reviews WHERE text IS NOT NULL"
+
+# Stop-filtered word unigrams then bigrams, for a relation with ``text``.
+_NGRAM_TOKENS = f"list_filter({D.word_tokens('text')}, lambda x: NOT list_contains(sw.words, x))"
+
+
+def _vocabulary_ctes(tokens: str, terms: str = "tok") -> str:
+    """CTEs ``docs``, ``n``, ``vocab(term, df, idf)`` over every reviews row with text.
+
+    ``tokens`` is computed from ``text`` first; ``terms`` is then formed from that ``tok`` list, so
+    a bigram expression does not re-evaluate the tokeniser for every element.
+    """
+    return f"""
+    docs AS (SELECT d, {terms} AS terms
+             FROM (SELECT row_number() OVER () AS d, {tokens} AS tok
+                   FROM reviews, sw WHERE text IS NOT NULL)),
+    n AS (SELECT count(*) AS n FROM docs),
+    vocab AS (
+        SELECT term, df, ln((n + 1) / (df + 1.0)) + 1 AS idf
+        FROM (SELECT term, count(DISTINCT d) AS df
+              FROM (SELECT d, unnest(terms) AS term FROM docs) GROUP BY term), n)"""
+
+
+def _normalised(counts: str, id_col: str) -> str:
+    return f"""
+    SELECT {id_col}, term, raw / sqrt(sum(raw * raw) OVER (PARTITION BY {id_col})) AS weight
+    FROM (SELECT {id_col}, term, cnt * idf AS raw FROM ({counts}) JOIN vocab USING (term))"""
+
+
+def _counts(source: str, id_col: str, tokens: str, terms: str = "tok") -> str:
+    return f"""
+    SELECT {id_col}, term, count(*) AS cnt
+    FROM (SELECT {id_col}, unnest({terms}) AS term
+          FROM (SELECT {id_col}, {tokens} AS tok FROM ({source}), sw))
+    GROUP BY ALL"""
+
+
+TOKENIZE_WHITESPACE_SQL = f"""
+SELECT review_id, {D.whitespace_tokens("any_value(text)")} AS tokens FROM reviews GROUP BY review_id
+"""
+
+TOKENIZE_WORDS_SQL = f"""
+SELECT review_id, {D.word_tokens("any_value(text)")} AS tokens FROM reviews GROUP BY review_id
+"""
+
+REMOVE_STOP_WORDS_SQL = f"""
+WITH {D.stop_list_cte()}
+SELECT review_id,
+       list_filter({D.whitespace_tokens("text")}, lambda x: NOT list_contains(sw.words, x)) AS tokens
+FROM ({_DISTINCT_TEXTS}), sw
+"""
+
+NGRAM_RANGE_SQL = f"""
+WITH {D.stop_list_cte()},
+t AS (SELECT review_id, {_NGRAM_TOKENS} AS tok FROM ({_DISTINCT_TEXTS}), sw)
+SELECT review_id, {D.with_bigrams("tok")} AS terms FROM t
+"""
+
+TERM_COUNTS_SQL = f"""
+SELECT review_id, term, count(*) AS count
+FROM (SELECT review_id, unnest({D.word_tokens("text")}) AS term FROM ({_DISTINCT_TEXTS}))
+GROUP BY ALL
+"""
+
+VOCABULARY_FIT_SQL = f"""
+WITH {D.stop_list_cte()}, {_vocabulary_ctes(D.word_tokens("text"))}
+SELECT term, df, idf FROM vocab
+"""
+
+TFIDF_FIT_TRANSFORM_SQL = f"""
+WITH {D.stop_list_cte()}, {_vocabulary_ctes(D.word_tokens("text"))}
+{_normalised(_counts(_DISTINCT_TEXTS, "review_id", D.word_tokens("text")), "review_id")}
+"""
+
+TFIDF_TRANSFORM_SQL = f"""
+WITH {D.stop_list_cte()}, {_vocabulary_ctes(D.word_tokens("text"))}
+{_normalised(_counts(
+    "SELECT DISTINCT incoming_id, text FROM incoming_reviews WHERE text IS NOT NULL",
+    "incoming_id", D.word_tokens("text")), "incoming_id")}
+"""
+
+TFIDF_NGRAM_STOP_SQL = f"""
+WITH {D.stop_list_cte()}, {_vocabulary_ctes(_NGRAM_TOKENS, D.with_bigrams("tok"))}
+{_normalised(_counts(_DISTINCT_TEXTS, "review_id", _NGRAM_TOKENS, D.with_bigrams("tok")),
+             "review_id")}
+"""
+
+FREQUENT_TERMS_APPROX_SQL = f"""
+WITH {D.stop_list_cte()}, {_vocabulary_ctes(D.word_tokens("text"))}
+SELECT term, CAST(df AS DOUBLE) AS df_estimate FROM vocab, n WHERE df >= n * 0.01
+"""

@@ -20,7 +20,7 @@ def read_corpus_lines(spark: SparkSession, path: str | Sequence[str]) -> DataFra
     Only LF ends a line, so a CR inside a record stays; one CR right before the LF is dropped.
     """
     lines = spark.read.option("lineSep", "\n").text(path)
-    return lines.select(F.regexp_replace("value", "\r$", "").alias("value"))
+    return lines.select(F.regexp_replace("value", r"\r\z", "").alias("value"))
 
 
 def compress_corpus(spark: SparkSession, source: str | Sequence[str], destination: str,
