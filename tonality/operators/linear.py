@@ -20,6 +20,8 @@ Exact L2 model
 
 from __future__ import annotations
 
+import logging
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -38,7 +40,11 @@ from pyspark.sql import functions as F
 from tonality.operators.features import NUM_BUCKETS, term_counts
 from tonality.session import checkpoint_dir
 
+log = logging.getLogger(__name__)
+
 _CHUNK = 1 << 16
+# Target number of non-zero entries per partition of the design matrix (about 100 MB in memory).
+NNZ_PER_PARTITION = 1 << 23
 # Largest partitions x dimension product whose partial vectors are summed on the driver directly
 # (16M doubles, 128 MB in total); beyond it the sum is distributed by vector chunk.
 DRIVER_SUM_LIMIT = 1 << 24
@@ -262,18 +268,22 @@ def _sum_on_driver(rows) -> list[dict]:
     return [{"kind": k, "chunk": c, "s": v} for (k, c), v in totals.items()]
 
 
-def newton_cg(design: DataFrame, dim: int, c_reg: float = 1.0, tol: float = 1e-8,
+def newton_cg(design: DataFrame, dim: int, c_reg: float = 1.0, tol: float = 1e-6,
               max_newton: int = 100, max_cg: int = 500) -> tuple[np.ndarray, int, float]:
-    """Minimise the penalised log-loss over ``design`` rows ``(idx, val, y in ±1, c copies)``."""
+    """Minimise the penalised log-loss over ``design`` rows ``(idx, val, y in ±1, c copies)``.
+
+    Stops when the gradient norm is at most ``tol``. The objective is 1-strongly convex, so the
+    returned coefficients are then within ``tol`` (Euclidean norm) of the exact optimum, whatever
+    the number of rows.
+    """
     w = np.zeros(dim)
     loss, gsum, diag = _pass(design, "fg", w, None, c_reg)
     f = 0.5 * w @ w + c_reg * loss
     g = w + c_reg * gsum
-    g0 = float(np.linalg.norm(g))
     it = 0
     for it in range(1, max_newton + 1):
         gnorm = float(np.linalg.norm(g))
-        if gnorm <= max(tol * max(g0, 1.0), 1e-12):
+        if gnorm <= tol:
             it -= 1
             break
         precond = 1.0 / (1.0 + c_reg * diag)
@@ -283,8 +293,9 @@ def newton_cg(design: DataFrame, dim: int, c_reg: float = 1.0, tol: float = 1e-8
         z = precond * r
         d = z.copy()
         rz = r @ z
-        cg_tol = min(0.1, np.sqrt(gnorm)) * gnorm
-        for _ in range(max_cg):
+        cg_tol = max(min(0.1, np.sqrt(gnorm)) * gnorm, 0.1 * tol)
+        n_cg = 0
+        for n_cg in range(1, max_cg + 1):
             _, hv, _ = _pass(design, "hv", w, d, c_reg)
             hd = d + c_reg * hv
             curv = d @ hd
@@ -310,12 +321,20 @@ def newton_cg(design: DataFrame, dim: int, c_reg: float = 1.0, tol: float = 1e-8
             step *= 0.5
         w, f, diag = w_new, f_new, diag_new
         g = w + c_reg * gsum_new
+        log.info("newton iteration %d: %d CG steps, step %.3g, objective %.10g, |gradient| %.3g",
+                 it, n_cg, step, f, float(np.linalg.norm(g)))
     return w, it, float(np.linalg.norm(g))
 
 
+def _design_partitions(spark: SparkSession, n_rows: int, nnz: int) -> int:
+    """Partitions for the cached design: by size, but at least one per core."""
+    by_size = math.ceil(nnz / NNZ_PER_PARTITION)
+    return max(1, min(max(by_size, spark.sparkContext.defaultParallelism), max(n_rows, 1)))
+
+
 def fit_l2_logreg(weights: DataFrame, docs: DataFrame, vocabulary: DataFrame, id_col: str,
                   label: str, copies: str | None = None, c_reg: float = 1.0,
-                  tol: float = 1e-8) -> LinearModel:
+                  tol: float = 1e-6) -> LinearModel:
     """Fit the exact L2 model on long-form weights.
 
     ``weights``: ``(id, term, weight)`` of the training documents; ``docs``: one row per training
@@ -341,7 +360,7 @@ def fit_l2_logreg(weights: DataFrame, docs: DataFrame, vocabulary: DataFrame, id
             F.col(label) * 2 - 1).cast("double").alias("y"),
         (F.col(copies) if copies else F.lit(1)).cast("double").alias("c"),
     )
-    design = (
+    assembled = (
         labelled.join(rows, id_col, "left")
         .select(
             F.concat(F.coalesce(F.col("_e.idx"), F.array().cast("array<int>")),
@@ -350,8 +369,14 @@ def fit_l2_logreg(weights: DataFrame, docs: DataFrame, vocabulary: DataFrame, id
                      F.array(F.lit(1.0))).alias("val"),
             "y", "c",
         )
-        .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    # The design is written once to the checkpoint folder: every pass reads it, and a lost
+    # executor re-reads the file instead of recomputing the join. Its size then sets the number of
+    # partitions of the cached copy the passes use.
+    stored = assembled.checkpoint()
+    sizes = stored.agg(F.count(F.lit(1)).alias("n"), F.sum(F.size("idx")).alias("nnz")).first()
+    parts = _design_partitions(spark, int(sizes["n"]), int(sizes["nnz"] or 0))
+    design = stored.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
     design.count()
     w, iterations, gnorm = newton_cg(design, dim, c_reg, tol)
     design.unpersist()
