@@ -27,7 +27,13 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonality.operators.features import normalised_weights, smoothed_idf, term_counts
+from tonality.operators.features import (
+    hot_term_cut,
+    join_on_term,
+    normalised_weights,
+    smoothed_idf,
+    term_counts,
+)
 
 MAX_CLASSES = 1000
 
@@ -39,9 +45,10 @@ class NaiveBayesModel:
     classes: list[int]
     class_counts: list[int]
     log_priors: list[float]
-    terms: DataFrame          # term, idf, log_theta array<double> in class order
+    terms: DataFrame          # term, df, idf, log_theta array<double> in class order
     vocabulary_size: int
     n_docs: int
+    hot_cut: float | None = None   # document frequency from which terms are joined by broadcast
 
     def log_theta_rows(self) -> DataFrame:
         """One row per (class, term): ``label, term, log_theta, log_prior``."""
@@ -64,7 +71,7 @@ class NaiveBayesModel:
         """
         k = len(self.classes)
         counts = term_counts(docs, [id_col], terms)
-        joined = counts.join(self.terms, "term").withColumn(
+        joined = join_on_term(counts, self.terms, self.hot_cut).withColumn(
             "_raw", F.col("count") * F.col("idf"))
         sums = joined.groupBy(id_col).agg(
             F.sum(F.col("_raw") * F.col("_raw")).alias("_ss"),
@@ -117,13 +124,14 @@ def fit_naive_bayes(docs: DataFrame, id_col: str, label: str, terms: str | Colum
     weight = F.col(copies) if copies else F.lit(1)
     vocab = counts.groupBy("term").agg(F.sum(weight).cast("long").alias("df")).withColumn(
         "idf", smoothed_idf(F.col("df"), n_docs))
-    weights = normalised_weights(counts, vocab, [id_col], carry=carry)
+    weights = normalised_weights(counts, vocab, [id_col], carry=carry, n_docs=n_docs)
     w = weights.withColumn("_mw", F.col("weight") * weight)
     mass = w.groupBy("term").agg(*[
         F.sum(F.when(F.col(label) == c, F.col("_mw")).otherwise(F.lit(0.0))).alias(f"_m{i}")
         for i, c in enumerate(classes)
     ])
-    mass = mass.join(vocab.select("term", "idf"), "term").persist(StorageLevel.MEMORY_AND_DISK)
+    mass = mass.join(vocab.select("term", "df", "idf"), "term").persist(
+        StorageLevel.MEMORY_AND_DISK)
     totals = mass.agg(F.count(F.lit(1)).alias("v"),
                       *[F.sum(f"_m{i}").alias(f"_t{i}") for i in range(len(classes))]).first()
     v = int(totals["v"])
@@ -134,12 +142,13 @@ def fit_naive_bayes(docs: DataFrame, id_col: str, label: str, terms: str | Colum
         F.log((F.col(f"_m{i}") + F.lit(alpha)) / F.lit(float(totals[f"_t{i}"]) + alpha * v))
         for i in range(len(classes))
     ])
-    table = mass.select("term", "idf", log_theta.alias("log_theta")).persist(
+    table = mass.select("term", "df", "idf", log_theta.alias("log_theta")).persist(
         StorageLevel.MEMORY_AND_DISK)
     table.count()
     mass.unpersist()
     priors = [math.log(n / n_docs) for _, n in counted]
-    return NaiveBayesModel(classes, [n for _, n in counted], priors, table, v, n_docs)
+    return NaiveBayesModel(classes, [n for _, n in counted], priors, table, v, n_docs,
+                           hot_term_cut(table, n_docs))
 
 
 def scores_to_columns(scored: DataFrame, id_col: str, classes: Sequence[int]) -> DataFrame:

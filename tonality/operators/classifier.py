@@ -32,7 +32,7 @@ class FittedTfidf:
 
     def transform(self, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         counts = features.term_counts(docs, [id_col], self.terms(F.col(text_col)))
-        return features.normalised_weights(counts, self.vocabulary, [id_col])
+        return features.normalised_weights(counts, self.vocabulary, [id_col], n_docs=self.n_docs)
 
 
 class TfidfVectorizer:
@@ -76,5 +76,5 @@ class TextClassifier:
         fitted = self.vectorizer.fit(docs, id_col, text_col, copies)
         weights = fitted.transform(docs, id_col, text_col)
         model = linear.fit_l2_logreg(weights, docs, fitted.vocabulary, id_col, label, copies,
-                                     self.c_reg)
+                                     self.c_reg, n_docs=getattr(fitted, "n_docs", None))
         return TextClassifierModel(fitted, model)

@@ -25,6 +25,11 @@ from pyspark.sql import functions as F
 
 NUM_BUCKETS = 10_000
 
+# A term held by at least this share of the documents is "hot" in joins on the term.
+HOT_TERM_SHARE = 0.01
+# Most hot terms shipped to every task; the share above is raised when needed to respect it.
+MAX_HOT_TERMS = 100_000
+
 
 def collapse_copies(df: DataFrame, key: str | Sequence[str], cols: Sequence[str],
                     copies: str = "copies") -> DataFrame:
@@ -99,16 +104,48 @@ def fit_vocabulary(docs: DataFrame, terms: str | Column, copies: str | None = No
     return vocab.withColumn("idf", smoothed_idf(F.col("df"), n)), n
 
 
+def hot_term_cut(vocabulary: DataFrame, n_docs: int, hot_share: float = HOT_TERM_SHARE,
+                 max_hot: int = MAX_HOT_TERMS) -> float | None:
+    """Document frequency from which a term is joined by broadcast, or None when no term is hot.
+
+    With ``P`` = the sum of ``df`` (document-term pairs), at most ``P / cut`` terms reach ``cut``.
+    The cut is ``n_docs`` times the larger of ``hot_share`` and ``P / (n_docs * max_hot)``, so at
+    most ``max_hot`` terms are hot, however large the corpus: a size bound proven from the data.
+    """
+    stats = vocabulary.agg(F.sum("df").alias("pairs"), F.max("df").alias("top")).first()
+    if not n_docs or stats["top"] is None:
+        return None
+    cut = max(hot_share * n_docs, float(stats["pairs"]) / max_hot)
+    return cut if stats["top"] >= cut else None
+
+
+def join_on_term(rows: DataFrame, table: DataFrame, cut: float | None) -> DataFrame:
+    """Inner join of many rows per term with ``table``, which has one row per term and ``df``.
+
+    A term held by a large share of all documents would send all of its rows to one task of a
+    shuffle join. Terms with ``df >= cut`` (see ``hot_term_cut``) are joined by broadcast, where
+    the rows never move; the remaining terms, each held by fewer than ``cut`` documents, go
+    through an ordinary join that adaptive execution plans by measured size. Both joins read the
+    same shuffle output of ``rows``, which Spark reuses.
+    """
+    if cut is None:
+        return rows.join(table, "term")
+    hot = table.where(F.col("df") >= F.lit(cut))
+    cold = table.where(F.col("df") < F.lit(cut))
+    return rows.join(F.broadcast(hot), "term").unionByName(rows.join(cold, "term"))
+
+
 def normalised_weights(counts: DataFrame, vocabulary: DataFrame, id_cols: Sequence[str],
-                       carry: Sequence[str] = ()) -> DataFrame:
+                       carry: Sequence[str] = (), n_docs: int | None = None) -> DataFrame:
     """``(id..., carry..., term, weight)``: count x idf scaled to unit L2 norm per document.
 
-    The inner join drops terms outside the vocabulary before the norm is taken. The join is on
-    the term; adaptive execution broadcasts the vocabulary when its measured size allows and
-    otherwise splits partitions of very frequent terms.
+    The inner join drops terms outside the vocabulary before the norm is taken. With ``n_docs``
+    (the documents the vocabulary was fitted on), hot terms are joined by broadcast
+    (``join_on_term``).
     """
+    cut = hot_term_cut(vocabulary, n_docs) if n_docs else None
     raw = (
-        counts.join(vocabulary.select("term", "idf"), "term")
+        join_on_term(counts, vocabulary.select("term", "df", "idf"), cut)
         .withColumn("_raw", F.col("count") * F.col("idf"))
     )
     norm = F.sqrt(F.sum(F.col("_raw") * F.col("_raw")).over(Window.partitionBy(*id_cols)))

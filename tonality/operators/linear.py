@@ -37,7 +37,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonality.operators.features import NUM_BUCKETS, term_counts
+from tonality.operators.features import NUM_BUCKETS, hot_term_cut, join_on_term, term_counts
 from tonality.session import checkpoint_dir
 
 log = logging.getLogger(__name__)
@@ -106,10 +106,11 @@ def apply_hashed_logreg(model: PipelineModel, docs: DataFrame, tokens: str = "to
 class LinearModel:
     """Coefficients per term (with the IDF used to weight it) and the intercept."""
 
-    terms: DataFrame          # term, coefficient, and the vocabulary's other columns (idf)
+    terms: DataFrame          # term, coefficient, and the vocabulary's other columns (df, idf)
     intercept: float
     n_iterations: int
     gradient_norm: float
+    hot_cut: float | None = None   # document frequency from which terms are joined by broadcast
 
     def coefficients(self) -> DataFrame:
         """``(term, coefficient)`` plus a null-term row for the intercept."""
@@ -125,7 +126,7 @@ class LinearModel:
         """
         counts = term_counts(docs, [id_col], terms)
         sums = (
-            counts.join(self.terms, "term")
+            self._join(counts, ["idf", "coefficient"])
             .withColumn("_raw", F.col("count") * F.col("idf"))
             .groupBy(id_col)
             .agg(F.sum(F.col("_raw") * F.col("_raw")).alias("_ss"),
@@ -138,12 +139,17 @@ class LinearModel:
         """Score documents given their feature weights ``(id, term, weight)``; ``ids`` lists every
         document to score, so documents without features get the intercept alone."""
         sums = (
-            weights.join(self.terms.select("term", "coefficient"), "term")
+            self._join(weights, ["coefficient"])
             .groupBy(id_col).agg(F.sum(F.col("weight") * F.col("coefficient")).alias("_dot"))
         )
         margin = F.lit(self.intercept) + F.coalesce(F.col("_dot"), F.lit(0.0))
         return self._finish(ids.select(id_col).join(sums, id_col, "left"), id_col, margin)
 
+    def _join(self, rows: DataFrame, cols: list[str]) -> DataFrame:
+        if self.hot_cut is None or "df" not in self.terms.columns:
+            return rows.join(self.terms.select("term", *cols), "term")
+        return join_on_term(rows, self.terms.select("term", "df", *cols), self.hot_cut).drop("df")
+
     @staticmethod
     def _finish(df: DataFrame, id_col: str, margin: Column) -> DataFrame:
         return (
@@ -334,13 +340,14 @@ def _design_partitions(spark: SparkSession, n_rows: int, nnz: int) -> int:
 
 def fit_l2_logreg(weights: DataFrame, docs: DataFrame, vocabulary: DataFrame, id_col: str,
                   label: str, copies: str | None = None, c_reg: float = 1.0,
-                  tol: float = 1e-6) -> LinearModel:
+                  tol: float = 1e-6, n_docs: int | None = None) -> LinearModel:
     """Fit the exact L2 model on long-form weights.
 
     ``weights``: ``(id, term, weight)`` of the training documents; ``docs``: one row per training
     document with ``id_col``, ``label`` (0 or 1) and optional ``copies``; ``vocabulary``: one row per
     term (other columns, such as ``idf``, are kept with the coefficients). Documents without terms
-    still count, through the intercept.
+    still count, through the intercept. With ``n_docs`` and a ``df`` column in the vocabulary,
+    terms held by a large share of the documents are joined by broadcast (``join_on_term``).
     """
     spark = docs.sparkSession
     checkpoint_dir(spark)
@@ -348,8 +355,10 @@ def fit_l2_logreg(weights: DataFrame, docs: DataFrame, vocabulary: DataFrame, id
     indexed = with_dense_index(vocab).persist(StorageLevel.MEMORY_AND_DISK)
     dim = indexed.count() + 1
     bias = dim - 1
+    cut = hot_term_cut(indexed, n_docs) if n_docs and "df" in indexed.columns else None
+    index_cols = ["term", "df", "idx"] if cut is not None else ["term", "idx"]
     rows = (
-        weights.join(indexed.select("term", "idx"), "term")
+        join_on_term(weights, indexed.select(*index_cols), cut)
         .groupBy(id_col)
         .agg(F.collect_list(F.struct("idx", "weight")).alias("_e"))
     )
@@ -388,4 +397,4 @@ def fit_l2_logreg(weights: DataFrame, docs: DataFrame, vocabulary: DataFrame, id
     )
     terms.count()
     indexed.unpersist()
-    return LinearModel(terms, float(w[-1]), iterations, gnorm)
+    return LinearModel(terms, float(w[-1]), iterations, gnorm, cut)

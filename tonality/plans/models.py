@@ -150,10 +150,14 @@ def word_l2_logreg(spark: SparkSession, root: str) -> linear.LinearModel:
 
 def fit_word_l2_logreg(docs: DataFrame, c_reg: float = 1.0) -> linear.LinearModel:
     """Fit on ``review_id, text, label, copies`` rows: vocabulary, weights, then Newton-CG."""
-    vocab, _ = features.fit_vocabulary(docs, word_terms(), copies="copies")
+    vocab, n = features.fit_vocabulary(docs, word_terms(), copies="copies")
+    vocab = vocab.persist()
     counts = features.term_counts(docs, ["review_id"], word_terms())
-    weights = features.normalised_weights(counts, vocab, ["review_id"])
-    return linear.fit_l2_logreg(weights, docs, vocab, "review_id", "label", "copies", c_reg)
+    weights = features.normalised_weights(counts, vocab, ["review_id"], n_docs=n)
+    model = linear.fit_l2_logreg(weights, docs, vocab, "review_id", "label", "copies", c_reg,
+                                 n_docs=n)
+    vocab.unpersist()
+    return model
 
 
 def logreg_l2_fit(spark: SparkSession, root: str) -> DataFrame:

@@ -64,28 +64,28 @@ def vocabulary_fit(spark: SparkSession, root: str) -> DataFrame:
 def tfidf_fit_transform(spark: SparkSession, root: str) -> DataFrame:
     """Unit-L2 word TF-IDF weights of each distinct review, vocabulary fitted on all rows."""
     rev = reviews(spark, root)
-    vocab, _ = _word_vocabulary(rev, T.tokenize_words("text"))
+    vocab, n = _word_vocabulary(rev, T.tokenize_words("text"))
     docs = _distinct_texts(spark, root).where(F.col("text").isNotNull())
     counts = features.term_counts(docs, ["review_id"], T.tokenize_words("text"))
-    return features.normalised_weights(counts, vocab, ["review_id"])
+    return features.normalised_weights(counts, vocab, ["review_id"], n_docs=n)
 
 
 def tfidf_transform(spark: SparkSession, root: str) -> DataFrame:
     """Incoming reviews weighted with the frozen vocabulary of the labelled reviews."""
-    vocab, _ = _word_vocabulary(reviews(spark, root), T.tokenize_words("text"))
+    vocab, n = _word_vocabulary(reviews(spark, root), T.tokenize_words("text"))
     docs = distinct_incoming(incoming(spark, root)).where(F.col("text").isNotNull())
     counts = features.term_counts(docs, ["incoming_id"], T.tokenize_words("text"))
-    return features.normalised_weights(counts, vocab, ["incoming_id"])
+    return features.normalised_weights(counts, vocab, ["incoming_id"], n_docs=n)
 
 
 def tfidf_ngram_stop(spark: SparkSession, root: str) -> DataFrame:
     """TF-IDF over stop-filtered 1-2-grams of the labelled reviews, one norm per review."""
     words = stop_words(spark, root)
     terms = T.ngram_terms(T.remove_stop_words(T.tokenize_words("text"), words))
-    vocab, _ = _word_vocabulary(reviews(spark, root), terms)
+    vocab, n = _word_vocabulary(reviews(spark, root), terms)
     docs = _distinct_texts(spark, root).where(F.col("text").isNotNull())
     counts = features.term_counts(docs, ["review_id"], terms)
-    return features.normalised_weights(counts, vocab, ["review_id"])
+    return features.normalised_weights(counts, vocab, ["review_id"], n_docs=n)
 
 
 def _filtered_ws_tokens(spark: SparkSession, root: str):
