@@ -8,9 +8,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job here relies on: adaptive execution re-plans joins at run time (broadcasting a
-# side only when its measured size is under the threshold, splitting skewed partitions), and UTC
-# keeps timestamps stable across machines.
+# side only when its measured size is under the threshold, splitting skewed partitions), UTC keeps
+# timestamps stable across machines, and streaming de-duplication state (one key per message id
+# ever seen) lives in RocksDB on executor disks rather than on the JVM heap.
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
