@@ -31,7 +31,12 @@ def _dense_optimum(x: np.ndarray, y: np.ndarray, c: np.ndarray) -> np.ndarray:
     return w
 
 
-def test_newton_cg_matches_dense_optimum(spark):
+@pytest.mark.parametrize("sum_on_driver", [True, False])
+def test_newton_cg_matches_dense_optimum(spark, monkeypatch, sum_on_driver):
+    if not sum_on_driver:
+        # Force the per-chunk distributed summation used for large dimensions.
+        monkeypatch.setattr(linear, "DRIVER_SUM_LIMIT", 0)
+        monkeypatch.setattr(linear, "_CHUNK", 8)
     rng = np.random.default_rng(7)
     n_docs, n_terms = 300, 25
     dense = np.where(rng.random((n_docs, n_terms)) < 0.15, rng.random((n_docs, n_terms)), 0.0)

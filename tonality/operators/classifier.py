@@ -3,7 +3,8 @@
 The vectoriser learns its features on the training documents and reuses them, frozen, on new
 ones. Any object with ``fit(docs, id_col, text_col, copies) -> fitted`` works, where ``fitted`` has
 a ``vocabulary`` DataFrame (one row per feature, column ``term``) and
-``transform(docs, id_col, text_col) -> (id, term, weight)``. The classifier on top is the exact L2
+``transform(docs, id_col, text_col) -> (id, term, weight)``. A vectoriser may also offer
+``fit_transform``, which fits and weights the training documents in one tokenising pass. The classifier on top is the exact L2
 logistic regression (C = 1, penalised intercept) of ``tonality.operators.linear``.
 
 Documents are rows with a unique id; training rows may carry a ``copies`` count for repeated
@@ -15,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,6 +48,27 @@ class TfidfVectorizer:
         vocab, n = features.fit_vocabulary(docs, self.terms(F.col(text_col)), copies)
         return FittedTfidf(vocab.persist(), n, self.terms)
 
+    def fit_transform(self, docs: DataFrame, id_col: str, text_col: str,
+                      copies: str | None = None) -> tuple[FittedTfidf, DataFrame, DataFrame]:
+        """Fit on ``docs`` and weight the same documents, tokenising them once.
+
+        Returns the fitted vectoriser, the training weights ``(id, term, weight)`` and the
+        persisted per-document term counts both were derived from; unpersist those when done.
+        """
+        carry = [copies] if copies else []
+        counts = features.term_counts(docs, [id_col], self.terms(F.col(text_col)), carry=carry)
+        counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
+        n = features.count_documents(docs, copies)
+        weight = F.col(copies) if copies else F.lit(1)
+        vocab = (
+            counts.groupBy("term").agg(F.sum(weight).cast("long").alias("df"))
+            .withColumn("idf", features.smoothed_idf(F.col("df"), n))
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
+        fitted = FittedTfidf(vocab, n, self.terms)
+        weights = features.normalised_weights(counts, vocab, [id_col], n_docs=n)
+        return fitted, weights, counts
+
 
 @dataclass
 class TextClassifierModel:
@@ -73,8 +96,14 @@ class TextClassifier:
 
     def fit(self, docs: DataFrame, id_col: str = "review_id", text_col: str = "text",
             label: str = "label", copies: str | None = None) -> TextClassifierModel:
-        fitted = self.vectorizer.fit(docs, id_col, text_col, copies)
-        weights = fitted.transform(docs, id_col, text_col)
+        cached = None
+        if hasattr(self.vectorizer, "fit_transform"):
+            fitted, weights, cached = self.vectorizer.fit_transform(docs, id_col, text_col, copies)
+        else:
+            fitted = self.vectorizer.fit(docs, id_col, text_col, copies)
+            weights = fitted.transform(docs, id_col, text_col)
         model = linear.fit_l2_logreg(weights, docs, fitted.vocabulary, id_col, label, copies,
                                      self.c_reg, n_docs=getattr(fitted, "n_docs", None))
+        if cached is not None:
+            cached.unpersist()
         return TextClassifierModel(fitted, model)

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import logging
 import math
+import time
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -36,6 +37,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tonality.operators.features import NUM_BUCKETS, hot_term_cut, join_on_term, term_counts
 from tonality.session import checkpoint_dir
@@ -232,24 +234,25 @@ def _pass(design: DataFrame, mode: str, w: np.ndarray, p: np.ndarray | None,
         kinds.append(2)
         chunks.append(0)
         parts.append(np.array([loss]))
+        # The list column is built straight from the NumPy buffers (no Python floats).
+        offsets = np.concatenate([[0], np.cumsum([len(x) for x in parts])]).astype(np.int32)
+        values = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(parts)))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(kinds, pa.int32()), pa.array(chunks, pa.int32()),
-             pa.array([x.tolist() for x in parts], pa.list_(pa.float64()))],
+            [pa.array(kinds, pa.int32()), pa.array(chunks, pa.int32()), values],
             names=["kind", "chunk", "part"])
 
     partial = design.mapInArrow(run, "kind int, chunk int, part array<double>")
     n_parts = design.rdd.getNumPartitions()
     if n_parts * dim <= DRIVER_SUM_LIMIT:
         # Few partitions times a small dimension: the partial vectors are summed as they arrive.
-        summed = _sum_on_driver(partial.collect())
+        summed = _sum_arrow(partial.toArrow(), "part")
     else:
         # Otherwise each chunk of the vector is summed by its own task before reaching the driver.
-        summed = (
+        summed = _sum_arrow(
             partial.withColumn("v", array_to_vector("part"))
             .groupBy("kind", "chunk").agg(Summarizer.sum(F.col("v")).alias("s"))
-            .select("kind", "chunk", vector_to_array("s").alias("s"))
-            .collect()
-        )
+            .select("kind", "chunk", vector_to_array("s").alias("part"))
+            .toArrow(), "part")
     w_b.destroy()
     if p_b is not None:
         p_b.destroy()
@@ -265,12 +268,17 @@ def _pass(design: DataFrame, mode: str, w: np.ndarray, p: np.ndarray | None,
     return loss, out[0], (out[1] if mode == "fg" else None)
 
 
-def _sum_on_driver(rows) -> list[dict]:
+def _sum_arrow(table: pa.Table, column: str) -> list[dict]:
+    """Sum the vectors of ``column`` per ``(kind, chunk)`` from an Arrow table, in NumPy."""
     totals: dict[tuple[int, int], np.ndarray] = {}
-    for row in rows:
-        key = (row["kind"], row["chunk"])
-        vec = np.asarray(row["part"], dtype=np.float64)
-        totals[key] = totals[key] + vec if key in totals else vec
+    kinds = table.column("kind").to_pylist()
+    chunks = table.column("chunk").to_pylist()
+    lists = table.column(column).combine_chunks()
+    offsets = lists.offsets.to_numpy()
+    values = lists.values.to_numpy(zero_copy_only=False)
+    for i, key in enumerate(zip(kinds, chunks)):
+        vec = values[offsets[i]:offsets[i + 1]]
+        totals[key] = totals[key] + vec if key in totals else vec.copy()
     return [{"kind": k, "chunk": c, "s": v} for (k, c), v in totals.items()]
 
 
@@ -338,6 +346,25 @@ def _design_partitions(spark: SparkSession, n_rows: int, nnz: int) -> int:
     return max(1, min(max(by_size, spark.sparkContext.defaultParallelism), max(n_rows, 1)))
 
 
+def _attach_coefficients(indexed: DataFrame, coef: np.ndarray) -> DataFrame:
+    """Add ``coefficient`` = ``coef[idx]`` to every vocabulary row, in the tasks that hold them.
+
+    The vector is broadcast once; the vocabulary never travels to the driver.
+    """
+    coef_b = indexed.sparkSession.sparkContext.broadcast(coef)
+
+    def attach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        values = coef_b.value
+        for batch in batches:
+            idx = batch.column("idx").to_numpy(zero_copy_only=False)
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(values[idx])],
+                names=[*batch.schema.names, "coefficient"])
+
+    schema = StructType([*indexed.schema.fields, StructField("coefficient", DoubleType())])
+    return indexed.mapInArrow(attach, schema).drop("idx")
+
+
 def fit_l2_logreg(weights: DataFrame, docs: DataFrame, vocabulary: DataFrame, id_col: str,
                   label: str, copies: str | None = None, c_reg: float = 1.0,
                   tol: float = 1e-6, n_docs: int | None = None) -> LinearModel:
@@ -351,9 +378,11 @@ def fit_l2_logreg(weights: DataFrame, docs: DataFrame, vocabulary: DataFrame, id
     """
     spark = docs.sparkSession
     checkpoint_dir(spark)
+    started = time.perf_counter()
     vocab = vocabulary.checkpoint()
     indexed = with_dense_index(vocab).persist(StorageLevel.MEMORY_AND_DISK)
     dim = indexed.count() + 1
+    log.info("vocabulary indexed: %d terms, %.1f s", dim - 1, time.perf_counter() - started)
     bias = dim - 1
     cut = hot_term_cut(indexed, n_docs) if n_docs and "df" in indexed.columns else None
     index_cols = ["term", "df", "idx"] if cut is not None else ["term", "idx"]
@@ -387,14 +416,12 @@ def fit_l2_logreg(weights: DataFrame, docs: DataFrame, vocabulary: DataFrame, id
     parts = _design_partitions(spark, int(sizes["n"]), int(sizes["nnz"] or 0))
     design = stored.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
     design.count()
+    log.info("design stored: %d rows, %d non-zeros, %d partitions, %.1f s", sizes["n"],
+             sizes["nnz"] or 0, parts, time.perf_counter() - started)
     w, iterations, gnorm = newton_cg(design, dim, c_reg, tol)
+    log.info("solved: %d Newton iterations, %.1f s", iterations, time.perf_counter() - started)
     design.unpersist()
-    coef = spark.createDataFrame(
-        [(i, float(v)) for i, v in enumerate(w[:-1].tolist())], "idx int, coefficient double")
-    terms = (
-        indexed.join(coef, "idx").drop("idx")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    terms = _attach_coefficients(indexed, w[:-1]).persist(StorageLevel.MEMORY_AND_DISK)
     terms.count()
     indexed.unpersist()
     return LinearModel(terms, float(w[-1]), iterations, gnorm, cut)
