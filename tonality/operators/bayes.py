@@ -27,6 +27,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tonality.session import checkpoint_dir
+
 from tonality.operators.features import (
     hot_term_cut,
     join_on_term,
@@ -119,11 +121,12 @@ def fit_naive_bayes(docs: DataFrame, id_col: str, label: str, terms: str | Colum
     classes = [c for c, _ in counted]
     n_docs = sum(n for _, n in counted)
     carry = [label] + ([copies] if copies else [])
-    counts = term_counts(docs, [id_col], terms, carry=carry)
+    # Documents are tokenised once: the vocabulary and the weights both read these counts.
+    counts = term_counts(docs, [id_col], terms, carry=carry).persist(StorageLevel.MEMORY_AND_DISK)
     # Document frequency straight from the per-document counts: one row per (document, term).
     weight = F.col(copies) if copies else F.lit(1)
     vocab = counts.groupBy("term").agg(F.sum(weight).cast("long").alias("df")).withColumn(
-        "idf", smoothed_idf(F.col("df"), n_docs))
+        "idf", smoothed_idf(F.col("df"), n_docs)).persist(StorageLevel.MEMORY_AND_DISK)
     weights = normalised_weights(counts, vocab, [id_col], carry=carry, n_docs=n_docs)
     w = weights.withColumn("_mw", F.col("weight") * weight)
     mass = w.groupBy("term").agg(*[
@@ -135,17 +138,21 @@ def fit_naive_bayes(docs: DataFrame, id_col: str, label: str, terms: str | Colum
     totals = mass.agg(F.count(F.lit(1)).alias("v"),
                       *[F.sum(f"_m{i}").alias(f"_t{i}") for i in range(len(classes))]).first()
     v = int(totals["v"])
+    counts.unpersist()
     if v == 0:
         mass.unpersist()
+        vocab.unpersist()
         raise ValueError("empty vocabulary: no training document has a term")
     log_theta = F.array(*[
         F.log((F.col(f"_m{i}") + F.lit(alpha)) / F.lit(float(totals[f"_t{i}"]) + alpha * v))
         for i in range(len(classes))
     ])
-    table = mass.select("term", "df", "idf", log_theta.alias("log_theta")).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    table.count()
+    # The fitted table is written to the checkpoint folder: scoring jobs and streams read it
+    # without holding cache, and a lost executor re-reads it rather than refitting.
+    checkpoint_dir(docs.sparkSession)
+    table = mass.select("term", "df", "idf", log_theta.alias("log_theta")).checkpoint()
     mass.unpersist()
+    vocab.unpersist()
     priors = [math.log(n / n_docs) for _, n in counted]
     return NaiveBayesModel(classes, [n for _, n in counted], priors, table, v, n_docs,
                            hot_term_cut(table, n_docs))

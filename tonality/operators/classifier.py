@@ -31,10 +31,18 @@ class FittedTfidf:
     vocabulary: DataFrame
     n_docs: int
     terms: Callable[[Column], Column]
+    hot_cut: float | None = None
+
+    def __post_init__(self) -> None:
+        # Computed once from the materialised vocabulary; every transform reuses it.
+        self.hot_cut = features.hot_term_cut(self.vocabulary, self.n_docs)
+
+    def unpersist(self) -> None:
+        self.vocabulary.unpersist()
 
     def transform(self, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         counts = features.term_counts(docs, [id_col], self.terms(F.col(text_col)))
-        return features.normalised_weights(counts, self.vocabulary, [id_col], n_docs=self.n_docs)
+        return features.normalised_weights(counts, self.vocabulary, [id_col], hot_cut=self.hot_cut)
 
 
 class TfidfVectorizer:
@@ -66,7 +74,7 @@ class TfidfVectorizer:
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
         fitted = FittedTfidf(vocab, n, self.terms)
-        weights = features.normalised_weights(counts, vocab, [id_col], n_docs=n)
+        weights = features.normalised_weights(counts, vocab, [id_col], hot_cut=fitted.hot_cut)
         return fitted, weights, counts
 
 
@@ -81,6 +89,12 @@ class TextClassifierModel:
         weights = self.vectorizer.transform(docs, id_col, text_col)
         return self.model.score_weights(weights, docs, id_col)
 
+    def unpersist(self) -> None:
+        """Release the cached vocabulary and coefficients."""
+        if hasattr(self.vectorizer, "unpersist"):
+            self.vectorizer.unpersist()
+        self.model.unpersist()
+
     @staticmethod
     def evaluate(df: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
         """Accuracy and class-1 precision, recall and F1 (0 on zero denominators)."""

@@ -23,6 +23,8 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tonality.session import checkpoint_dir
+
 NUM_BUCKETS = 10_000
 
 # A term held by at least this share of the documents is "hot" in joins on the term.
@@ -97,11 +99,14 @@ def fit_vocabulary(docs: DataFrame, terms: str | Column, copies: str | None = No
                    n_docs: int | None = None) -> tuple[DataFrame, int]:
     """``(term, df, idf)`` with the smoothed IDF, plus the document count it was fitted on.
 
-    Every term that occurs is kept: no frequency cut-off and no size cap.
+    Every term that occurs is kept: no frequency cut-off and no size cap. The vocabulary is a
+    fitted artefact that several joins read, so it is written once to the checkpoint folder; that
+    also cuts its lineage, so a lost executor re-reads it instead of re-tokenising the corpus.
     """
     n = count_documents(docs, copies) if n_docs is None else n_docs
-    vocab = document_frequencies(docs, terms, copies)
-    return vocab.withColumn("idf", smoothed_idf(F.col("df"), n)), n
+    checkpoint_dir(docs.sparkSession)
+    vocab = document_frequencies(docs, terms, copies).withColumn("idf", smoothed_idf(F.col("df"), n))
+    return vocab.checkpoint(), n
 
 
 def hot_term_cut(vocabulary: DataFrame, n_docs: int, hot_share: float = HOT_TERM_SHARE,
@@ -136,14 +141,17 @@ def join_on_term(rows: DataFrame, table: DataFrame, cut: float | None) -> DataFr
 
 
 def normalised_weights(counts: DataFrame, vocabulary: DataFrame, id_cols: Sequence[str],
-                       carry: Sequence[str] = (), n_docs: int | None = None) -> DataFrame:
+                       carry: Sequence[str] = (), n_docs: int | None = None,
+                       hot_cut: float | None = None) -> DataFrame:
     """``(id..., carry..., term, weight)``: count x idf scaled to unit L2 norm per document.
 
-    The inner join drops terms outside the vocabulary before the norm is taken. With ``n_docs``
-    (the documents the vocabulary was fitted on), hot terms are joined by broadcast
-    (``join_on_term``).
+    The inner join drops terms outside the vocabulary before the norm is taken. Hot terms are
+    joined by broadcast (``join_on_term``), from ``hot_cut`` or, given ``n_docs`` (the documents
+    the vocabulary was fitted on), from a cut computed here over the vocabulary, which should
+    then be materialised (checkpointed or persisted).
     """
-    cut = hot_term_cut(vocabulary, n_docs) if n_docs else None
+    cut = hot_cut if hot_cut is not None else (
+        hot_term_cut(vocabulary, n_docs) if n_docs else None)
     raw = (
         join_on_term(counts, vocabulary.select("term", "df", "idf"), cut)
         .withColumn("_raw", F.col("count") * F.col("idf"))

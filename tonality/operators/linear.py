@@ -147,6 +147,10 @@ class LinearModel:
         margin = F.lit(self.intercept) + F.coalesce(F.col("_dot"), F.lit(0.0))
         return self._finish(ids.select(id_col).join(sums, id_col, "left"), id_col, margin)
 
+    def unpersist(self) -> None:
+        """Release the cached coefficient table (results computed from it are unaffected)."""
+        self.terms.unpersist()
+
     def _join(self, rows: DataFrame, cols: list[str]) -> DataFrame:
         if self.hot_cut is None or "df" not in self.terms.columns:
             return rows.join(self.terms.select("term", *cols), "term")
@@ -421,7 +425,7 @@ def fit_l2_logreg(weights: DataFrame, docs: DataFrame, vocabulary: DataFrame, id
     w, iterations, gnorm = newton_cg(design, dim, c_reg, tol)
     log.info("solved: %d Newton iterations, %.1f s", iterations, time.perf_counter() - started)
     design.unpersist()
-    terms = _attach_coefficients(indexed, w[:-1]).persist(StorageLevel.MEMORY_AND_DISK)
-    terms.count()
+    # Written to the checkpoint folder like the design: no cache is held by scoring jobs.
+    terms = _attach_coefficients(indexed, w[:-1]).checkpoint()
     indexed.unpersist()
     return LinearModel(terms, float(w[-1]), iterations, gnorm, cut)

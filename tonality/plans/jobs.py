@@ -97,6 +97,7 @@ def classifier_job(rows: DataFrame, vectorizer=None, fraction: float = 0.2,
     n_train = split.where(F.col("split") == "train").count()
     n_test = predicted.count()
     predicted.unpersist()
+    model.unpersist()
     split.unpersist()
     spark = rows.sparkSession
     return spark.createDataFrame(
@@ -127,11 +128,13 @@ def _ngram_terms(words: list[str]):
     return T.ngram_terms(T.remove_stop_words(T.tokenize_words("text"), words))
 
 
-def _fit_score_bayes(train: DataFrame, test_rows: DataFrame, words: list[str]) -> DataFrame:
+def _fit_score_bayes(train: DataFrame, test_rows: DataFrame,
+                     words: list[str]) -> tuple[DataFrame, bayes.NaiveBayesModel]:
+    """Test predictions (lazy, reading the model's cached table) and the model to release."""
     terms = _ngram_terms(words)
     model = bayes.fit_naive_bayes(documents(train), "review_id", "label", terms, copies="copies")
     scored = model.score(documents(test_rows), "review_id", terms)
-    return _test_predictions(test_rows, scored)
+    return _test_predictions(test_rows, scored), model
 
 
 def ngram_naive_bayes_job(labelled: DataFrame, stop_word_list: list[str], fraction: float = 0.2,
@@ -147,16 +150,18 @@ def ngram_naive_bayes_job(labelled: DataFrame, stop_word_list: list[str], fracti
         .dropna(subset=["text", "label"])
     )
     split = _shared_split(rows, fraction, seed)
-    predicted = _fit_score_bayes(split.where(F.col("split") == "train"),
-                                 split.where(F.col("split") == "test"), stop_word_list)
-    report = metrics.classification_report(predicted).persist()
-    acc = report.where(F.col("row") == "accuracy").select("f1").first()
+    predicted, model = _fit_score_bayes(split.where(F.col("split") == "train"),
+                                        split.where(F.col("split") == "test"), stop_word_list)
+    report = metrics.classification_report(predicted)
+    rows = report.collect()   # one row per class plus three summary rows
+    model.unpersist()
     split.unpersist()
-    accuracy = float(acc["f1"]) if acc else 0.0
+    accuracy = next((float(r["f1"]) for r in rows if r["row"] == "accuracy"), 0.0)
     if not accuracy > min_accuracy:
-        report.unpersist()
         raise AccuracyGateError(f"test accuracy {accuracy:.4f} is not above {min_accuracy}")
-    return report.withColumn("passed", F.lit(True))
+    return labelled.sparkSession.createDataFrame(
+        [(*r, True) for r in rows],
+        "row string, precision double, recall double, f1 double, support long, passed boolean")
 
 
 def negation_ablation(spark: SparkSession, root: str, fraction: float = 0.2,
@@ -167,10 +172,11 @@ def negation_ablation(spark: SparkSession, root: str, fraction: float = 0.2,
     train = split.where(F.col("split") == "train")
     test_rows = split.where(F.col("split") == "test")
     n_train, n_test = train.count(), test_rows.count()
-    out = []
+    out, models = [], []
     for variant, keep in (("remove_negations", False), ("keep_negations", True)):
         words = stop_words(spark, root, keep_negations=keep)
-        predicted = _fit_score_bayes(train, test_rows, words)
+        predicted, model = _fit_score_bayes(train, test_rows, words)
+        models.append(model)
         hit = (F.col("label") == F.col("prediction")).cast("double")
         out.append(predicted.agg(
             F.lit(variant).alias("variant"),
@@ -182,6 +188,8 @@ def negation_ablation(spark: SparkSession, root: str, fraction: float = 0.2,
         ))
     result = out[0].unionByName(out[1]).persist()
     result.count()
+    for model in models:
+        model.unpersist()
     split.unpersist()
     return result
 
@@ -226,10 +234,12 @@ def model_comparison(spark: SparkSession, root: str, fraction: float = 0.2,
     clf = TextClassifier().fit(documents(train), "review_id", "text", "label", copies="copies")
     word_pred = _test_predictions(test_rows, clf.predict(test_docs))
 
-    bayes_pred = _fit_score_bayes(train, test_rows, words)
+    bayes_pred, bayes_model = _fit_score_bayes(train, test_rows, words)
 
     rows_out = [_summary("hashed_logreg", hashed_pred), _summary("tfidf_logreg", word_pred),
                 _summary("ngram_naive_bayes", bayes_pred)]
+    clf.unpersist()
+    bayes_model.unpersist()
     split.unpersist()
     return spark.createDataFrame(
         rows_out, "model string, n_test long, accuracy double, precision double, recall double, "
