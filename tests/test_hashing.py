@@ -89,3 +89,23 @@ def test_hashed_idf_and_collisions_brute_force(spark, odd_dir, odd_tables):
     per_bucket = Counter(bucket(t) for t in distinct)
     got = {r["bucket"]: r["n_tokens"] for r in text.hashing_collisions(spark, odd_dir).collect()}
     assert got == dict(per_bucket)
+
+
+def test_hashed_tfidf_transform_brute_force(spark, odd_dir, odd_tables):
+    reviews, stop = odd_tables
+    docs = [r for r in reviews if r["text"] is not None]
+    n = len(docs)
+    df = Counter()
+    for r in docs:
+        df.update({bucket(t) for t in _python_tokens(r["text"], stop)})
+    incoming = pq.read_table(f"{odd_dir}/incoming_reviews.parquet").to_pylist()
+    want = {}
+    for r in {r["incoming_id"]: r for r in incoming}.values():
+        if r["text"] is None:
+            continue
+        for b, c in Counter(bucket(t) for t in _python_tokens(r["text"], stop)).items():
+            want[(r["incoming_id"], b)] = c * math.log((n + 1) / (df.get(b, 0) + 1))
+    got = {(r["incoming_id"], r["bucket"]): r["weight"]
+           for r in text.hashed_tfidf_transform(spark, odd_dir).collect()}
+    assert got.keys() == want.keys()
+    assert all(got[k] == pytest.approx(v, rel=1e-12, abs=1e-12) for k, v in want.items())
