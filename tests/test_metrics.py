@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql.utils import AnalysisException
 
 from tonality.operators import metrics
 
