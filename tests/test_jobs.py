@@ -117,3 +117,28 @@ def test_approximate_corpus_statistics(spark, odd_dir):
     r = text.vocabulary_size_approx(spark, odd_dir).first()
     assert r["n_unigrams"] == pytest.approx(uni, rel=0.05)
     assert r["n_bigrams"] == pytest.approx(bi, rel=0.05)
+
+
+def test_text_classifier_with_a_custom_vectorizer(spark, odd_dir):
+    rows = _usable_binary_rows(spark, odd_dir)
+    n = rows.count()
+    r = jobs.text_classifier_custom_vectorizer(spark, odd_dir).first()
+    assert (r["n_train"], r["n_test"]) == (n - math.ceil(0.2 * n), math.ceil(0.2 * n))
+    assert r["accuracy"] > _test_majority_share(rows)
+
+
+def test_hashed_logreg_score_incoming_laws(spark, odd_dir):
+    from tonality.plans import models
+
+    out = {r["incoming_id"]: r for r in models.hashed_logreg_score_incoming(spark, odd_dir).collect()}
+    incoming = spark.read.parquet(f"{odd_dir}/incoming_reviews.parquet")
+    texts = dict(incoming.select("incoming_id", "text").distinct().collect())
+    assert set(out) == set(texts)
+    by_text = {}
+    for iid, r in out.items():
+        assert r["prediction"] == (1 if r["probability"] > 0.5 else 0)
+        by_text.setdefault(texts[iid], set()).add((r["probability"], r["prediction"]))
+    assert all(len(v) == 1 for v in by_text.values())
+    # Null text is scored as a review without tokens: the same output as an empty token list.
+    if None in by_text and "   " in by_text:
+        assert by_text[None] == by_text["   "]
