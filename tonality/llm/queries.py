@@ -11,11 +11,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonality.llm.common import rows_with_ids
 from tonality.llm.decontaminate import find_contamination, load_items
 from tonality.llm.exact_dedup import exact_duplicates
+from tonality.llm.jaccard_join import Similarity, similar_groups
 from tonality.llm.licenses import scan_licenses
 from tonality.llm.shards import hilbert_shards
+from tonality.llm.mixing import mix_documents
 from tonality.llm.token_files import read_token_files, write_token_files
+from tonality.llm.toxicity import score_toxicity, train_toxicity
 from tonality.llm.url_filter import UrlRule, judge_urls
 from tonality.session import read_table, scratch_path
 
@@ -29,6 +33,10 @@ URL_RULES = [
 # Hosts named for link schemes and unsolicited sales, blocked where no rule decides.
 JUNK_HOSTS = ["*spam-**", "*-spam*", "*cheap-**", "*casino**", "*-pills**"]
 SHARDS = 40
+# Toxic from this probability.
+TOXIC = 0.7
+# Share of the training tokens that each language should have.
+LANGUAGE_TARGETS = {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1}
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 
@@ -50,17 +58,24 @@ def exact_copies(spark: SparkSession, root: str) -> DataFrame:
     return exact_duplicates(read_table(spark, root, "documents"))
 
 
-def token_index(spark: SparkSession, root: str,
-                tokenizer_dir: str | None = None) -> DataFrame:
-    """Encode all documents into token files and index them as read back from the files."""
+def index_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode texts into token files and index every document as read back from the files.
+
+    ``tokenizer_dir`` holds the vocabulary file, on every machine; TOKENIZER_DIR names the default.
+    """
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    files = write_token_files(read_table(spark, root, "documents"), scratch_path(spark, "tokens"),
-                              tokenizer, END_OF_DOCUMENT, by_word=True)
+    folder = scratch_path(docs.sparkSession, "tokens")
+    files = write_token_files(docs, folder, tokenizer, END_OF_DOCUMENT, by_word=True)
     return read_token_files(files).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.crc32("ids").alias("ids_crc32"))
 
 
+def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Token files of all documents."""
+    return index_tokens(read_table(spark, root, "documents"))
+
+
 def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Shard and slot of every document, along a Hilbert curve of language, source and size."""
     text = F.coalesce("text", F.lit(""))
@@ -80,3 +95,31 @@ def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, with a third of the labels held out from training."""
+    docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = train_toxicity(docs, labels.where(~held_out))
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score",
+        (F.col("score") >= TOXIC).cast("int").alias("predicted"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents linked by 90 % similarity of their three-word shingles."""
+    return similar_groups(read_table(spark, root, "documents"), Similarity(size=3, percent=90))
+
+
+def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Rate of every document such that the languages meet their token shares.
+
+    Languages are learned from the documents that the labels table lists.
+    """
+    docs = read_table(spark, root, "documents")
+    labelled = rows_with_ids(docs, read_table(spark, root, "labels"), "doc_id")
+    mixed = mix_documents(docs, labelled, "lang", LANGUAGE_TARGETS)
+    return mixed.select("doc_id", "n_words", *[
+        F.get("posterior", F.lit(k)).alias(f"p_{name}") for k, name in enumerate(LANGUAGE_TARGETS)],
+        "rate", "copies")
