@@ -16,6 +16,7 @@ from tonality.llm.decontaminate import find_contamination, load_items
 from tonality.llm.exact_dedup import exact_duplicates
 from tonality.llm.jaccard_join import Similarity, similar_groups
 from tonality.llm.licenses import scan_licenses
+from tonality.llm.repeats import remove_spans, repeated_spans
 from tonality.llm.shards import hilbert_shards
 from tonality.llm.mixing import mix_documents
 from tonality.llm.token_files import read_token_files, write_token_files
@@ -76,6 +77,13 @@ def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     return index_tokens(read_table(spark, root, "documents"))
 
 
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages of 50 bytes that earlier ones have."""
+    docs = read_table(spark, root, "documents")
+    return remove_spans(docs, repeated_spans(docs)).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Shard and slot of every document, along a Hilbert curve of language, source and size."""
     text = F.coalesce("text", F.lit(""))
