@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonality.session import checkpoint_dir
+from tonality.session import checkpoint_dir, scratch_path
 
 # Ids up to this number are sent to every task (16 bytes each); more are joined by a shuffle.
 BROADCAST_IDS = 2_000_000
@@ -17,6 +17,13 @@ def settle(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def store(df: DataFrame) -> DataFrame:
+    """Like ``settle``, as a compressed Parquet table: for intermediate results that hold text."""
+    path = scratch_path(df.sparkSession, "table")
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def rows_with_ids(df: DataFrame, ids: DataFrame, id_col: str, keep: bool = True) -> DataFrame:
     """Rows of ``df`` whose ``id_col`` is (``keep``) or isn't in the settled table ``ids``.
 

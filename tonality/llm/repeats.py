@@ -21,12 +21,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonality.llm.bytetext import SpanHasher, chunks
-from tonality.llm.common import BROADCAST_IDS, settle
+from tonality.llm.common import BROADCAST_IDS, settle, store
 
 LENGTH, PIECE = 50, 16
 # Landmarks further apart than this many bytes in long documents go to different groups.
 REACH = 4096
 GROUP_BYTES = 1 << 20
+# Bits of a landmark beyond log2(bytes of text); the few that agree by chance are compared too.
+SPARE_BITS = 10
 
 
 def _landmarks(data: np.ndarray, length: int) -> np.ndarray:
@@ -128,7 +130,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
                                            .to_pylist()):
                     lo, hi = chunk.offsets[i:i + 2]
                     if hi - lo >= length:
-                        found = _landmarks(chunk.data[lo:hi], length)
+                        found = _landmarks(chunk.data[lo:hi], length) >> dropped
                         runs = _runs(found)[:-1]
                         marks.append(found[runs])
                         ids.append(np.full(len(runs), doc_id))
@@ -151,7 +153,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
                     groups = groups.values.to_numpy(zero_copy_only=False)
                     order = np.argsort(marks)
                     text = chunk.data[chunk.offsets[i]:chunk.offsets[i + 1]]
-                    found = _landmarks(text, length).view(np.int64)
+                    found = (_landmarks(text, length) >> dropped).view(np.int64)
                     runs = _runs(found)
                     place = np.searchsorted(marks[order], found[runs[:-1]])
                     place = order[np.minimum(place, len(order) - 1)]
@@ -182,15 +184,19 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
                                           ("to", pa.int64()), ("owner", pa.int64())]))
 
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = min(size.bit_length() + SPARE_BITS, 64)
+    dropped = np.uint64(64 - bits)
     same = Window.partitionBy("mark")
-    shared = settle(
+    group = F.shiftrightunsigned(F.xxhash64("first", "reach"), int(dropped))
+    shared = (
         texts.mapInArrow(find, "mark long, id long, reach int")
         .select("mark", "id", F.min("id").over(same).alias("first"),
                 F.max("id").over(same).alias("last"), F.min("reach").over(same).alias("reach"))
         .where("first < last")
         .groupBy("id").agg(F.collect_list("mark").alias("marks"),
-                           F.collect_list(F.xxhash64("first", "reach")).alias("groups")))
-    stretches = settle(texts.join(shared, "id").mapInArrow(
+                           F.collect_list(group).alias("groups")))
+    stretches = store(texts.join(shared, "id").mapInArrow(
         cut, "group long, id long, start int, stretch binary"))
     distinct = stretches.groupBy("group", "stretch").agg(F.min("id").alias("owner"))
     total = stretches.agg(F.sum(F.octet_length("stretch"))).first()[0] or 0
