@@ -1,6 +1,6 @@
 """Byte strings that repeat across documents, found with a Burrows-Wheeler transform.
 
-Every string of ``length`` bytes has a landmark, the smallest hash among its 16-byte pieces, so
+Every string of ``length`` bytes has a landmark, the smallest hash among its 24-byte pieces, so
 equal strings have equal landmarks. Only stretches of text around landmarks that several documents
 have are gathered, grouped by the first document with the landmark, and equal stretches go once.
 
@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonality.llm.bytetext import SpanHasher, chunks
-from tonality.llm.common import BROADCAST_IDS, settle, store
+from tonality.llm.common import BROADCAST_IDS, rows_with_ids, settle, store
 
-LENGTH, PIECE = 50, 16
+LENGTH, PIECE = 50, 24
 # Landmarks further apart than this many bytes in long documents go to different groups.
 REACH = 4096
 GROUP_BYTES = 1 << 20
@@ -189,14 +189,14 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
     dropped = np.uint64(64 - bits)
     same = Window.partitionBy("mark")
     group = F.shiftrightunsigned(F.xxhash64("first", "reach"), int(dropped))
-    shared = (
+    shared = store(
         texts.mapInArrow(find, "mark long, id long, reach int")
         .select("mark", "id", F.min("id").over(same).alias("first"),
                 F.max("id").over(same).alias("last"), F.min("reach").over(same).alias("reach"))
         .where("first < last")
         .groupBy("id").agg(F.collect_list("mark").alias("marks"),
                            F.collect_list(group).alias("groups")))
-    stretches = store(texts.join(shared, "id").mapInArrow(
+    stretches = store(rows_with_ids(texts, shared, "id").join(shared, "id").mapInArrow(
         cut, "group long, id long, start int, stretch binary"))
     distinct = stretches.groupBy("group", "stretch").agg(F.min("id").alias("owner"))
     total = stretches.agg(F.sum(F.octet_length("stretch"))).first()[0] or 0
