@@ -9,6 +9,7 @@ that filters on any of the columns can skip most shards.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
@@ -55,7 +56,6 @@ def hilbert_shards(df: DataFrame, dims: Sequence[str], shards: int, id_col: str
     equal rows stay side by side. A null coordinate counts as the lowest. Range partitions split
     cells of any size, and only these narrow columns are moved. An empty table gives no rows.
     """
-    spark = df.sparkSession
     steps = [k / (1 << GRID_BITS) for k in range(1, 1 << GRID_BITS)]
     numbers = df.select(F.col(id_col), *ties,
                         *[_number(df, d).alias(f"_axis{i}") for i, d in enumerate(dims)])
@@ -65,15 +65,15 @@ def hilbert_shards(df: DataFrame, dims: Sequence[str], shards: int, id_col: str
 
     def bin_of(axis: str) -> Column:
         ends = F.array(*map(F.lit, cuts[axis] or [])).cast("array<double>")
-        return F.size(F.filter(ends, lambda end: end < F.col(axis))).alias(axis)
+        return F.size(F.filter(ends, lambda end: end < F.col(axis)))
 
+    # The curve as one constant array, addressed by the cell's coordinates.
     cells = product(range(1 << GRID_BITS), repeat=len(dims))
-    curve = spark.createDataFrame([(*cell, hilbert_position(cell)) for cell in cells],
-                                  ", ".join(f"{a} int" for a in [*axes, "_curve"]))
+    curve = F.split(F.lit(",".join(str(hilbert_position(c)) for c in cells)), ",").cast("array<int>")
+    cell = reduce(lambda at, axis: at * (1 << GRID_BITS) + bin_of(axis), axes, F.lit(0))
     order = ["_curve", *ties, id_col]
     placed = settle(
-        numbers.select(id_col, *ties, *map(bin_of, axes))
-        .join(F.broadcast(curve), axes)
+        numbers.select(id_col, *ties, F.get(curve, cell).alias("_curve"))
         .repartitionByRange(*order).sortWithinPartitions(*order)
         .select(id_col, *ties, F.spark_partition_id().alias("_part"),
                 F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1).alias("_row")))
