@@ -109,3 +109,13 @@ def test_hashed_tfidf_transform_brute_force(spark, odd_dir, odd_tables):
            for r in text.hashed_tfidf_transform(spark, odd_dir).collect()}
     assert got.keys() == want.keys()
     assert all(got[k] == pytest.approx(v, rel=1e-12, abs=1e-12) for k, v in want.items())
+
+
+def test_hashed_idf_with_a_dot_in_a_stop_word(spark):
+    from tonality.functions.text import remove_stop_words, tokenize_whitespace
+    from tonality.operators.features import fit_hashed_idf
+
+    docs = spark.createDataFrame([("in the u.s. today",), ("today",)], "text string")
+    tokens = remove_stop_words(tokenize_whitespace("text"), ["u.s.", "the"])
+    table, n = fit_hashed_idf(docs, tokens)
+    assert n == 2 and sorted(r.df for r in table.where("df > 0").collect()) == [1, 2]

@@ -142,3 +142,11 @@ def test_hashed_logreg_score_incoming_laws(spark, odd_dir):
     # Null text is scored as a review without tokens: the same output as an empty token list.
     if None in by_text and "   " in by_text:
         assert by_text[None] == by_text["   "]
+
+
+def test_threshold_sweep_laws(spark, odd_dir):
+    rows = jobs.threshold_sweep(spark, odd_dir).orderBy("threshold").collect()
+    assert [r.threshold for r in rows] == [k / 10 for k in range(1, 10)]
+    assert len({(r.tp + r.fn, r.fp + r.tn) for r in rows}) == 1
+    for a, b in zip(rows, rows[1:]):
+        assert a.tp >= b.tp and a.fp >= b.fp

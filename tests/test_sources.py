@@ -70,7 +70,7 @@ def test_corpus_gzip_keeps_every_line(spark, tmp_path):
     shards = {
         "a.json": ['{"text": "caf\\u00e9", "url": "x.example"}', "", '{"text": "trunc',
                    '{"text": "crlf"}\r', '{"text": "utf8 é 😀"}', ""],
-        "b.json": ['{"text": "caf\\u00e9", "url": "x.example"}', "inner\rcr", "x" * 60_000],
+        "b.json": ['{"text": "caf\\u00e9", "url": "x.example"}', "inner\rcr", "two\r\r", "x" * 60_000],
     }
     for name, lines in shards.items():
         with open(src / name, "w", encoding="utf-8", newline="") as f:

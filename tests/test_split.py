@@ -75,3 +75,12 @@ def test_split_jobs_on_odd_rows(spark, odd_dir):
     assert rnd.count() == total
     k = rnd.where(F.col("split") == "test").count()
     assert abs(k - 0.2 * total) <= 4 * math.sqrt(0.16 * total) + 1
+
+
+def test_exact_split_ignores_labels(spark, tmp_path):
+    rows = spark.range(500).selectExpr("id AS review_id", "'t' AS text", "'1' AS sentiment")
+    for name, df in (("a", rows), ("b", rows.withColumn("sentiment", F.lit("-1")))):
+        df.write.parquet(str(tmp_path / name / "reviews.parquet"))
+    first, second = (splits.split_exact(spark, str(tmp_path / name)).orderBy("review_id").collect()
+                     for name in "ab")
+    assert first == second

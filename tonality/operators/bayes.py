@@ -158,15 +158,6 @@ def fit_naive_bayes(docs: DataFrame, id_col: str, label: str, terms: str | Colum
                            hot_term_cut(table, n_docs))
 
 
-def scores_to_columns(scored: DataFrame, id_col: str, classes: Sequence[int]) -> DataFrame:
-    """Spread the score array into ``score_<label>`` columns."""
-    return scored.select(
-        id_col,
-        *[F.col("scores")[i].alias(f"score_{c}") for i, c in enumerate(classes)],
-        "prediction",
-    )
-
-
 def winning_score(scored: DataFrame, id_col: str) -> DataFrame:
     """``(id, prediction, score)`` with the score of the winning class."""
     return scored.select(id_col, "prediction", F.array_max("scores").alias("score"))

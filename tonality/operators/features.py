@@ -199,9 +199,9 @@ def fit_hashed_idf(docs: DataFrame, tokens: str | Column, num_buckets: int = NUM
     spark = docs.sparkSession
     n = count_documents(docs, copies)
     weight = [F.col(copies).alias("_w")] if copies else [F.lit(1).alias("_w")]
-    withw = docs.select(*weight, F.col(tokens) if isinstance(tokens, str) else tokens)
-    tok_name = withw.columns[1]
-    per_doc = hashed_term_counts(withw, ["_w"], tok_name, num_buckets)
+    column = F.col(tokens) if isinstance(tokens, str) else tokens
+    per_doc = hashed_term_counts(docs.select(*weight, column.alias("_terms")), ["_w"], "_terms",
+                                 num_buckets)
     # Each (document, bucket) pair appears once per document in the unpacked sparse vector.
     df_counts = per_doc.groupBy("bucket").agg(F.sum("_w").cast("long").alias("df"))
     buckets = spark.range(num_buckets).select(F.col("id").cast("int").alias("bucket"))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 _BUCKET_BITS = 16
 _UNIT = float(1 << 53)
+_COPY_BLOCK = 100_000
 
 
 def _row_hash(df: DataFrame, seed: int, cols: Sequence[str] | None) -> Column:
@@ -76,7 +77,12 @@ def exact_split(df: DataFrame, fraction: float = 0.2, seed: int = 42,
     n_test = F.least(F.greatest(F.col("_need") - F.col("_prior"), F.lit(0)), F.col("_copies"))
     boundary = (
         ranked.withColumn("_n_test", n_test)
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
+        # Copies unfold in blocks that are dealt to all tasks, so no array grows with them.
+        .withColumn("_block", F.explode(F.sequence(
+            F.lit(1).cast("long"), F.col("_copies"), F.lit(_COPY_BLOCK).cast("long"))))
+        .repartition("_h", "_block")
+        .withColumn("_copy", F.explode(F.sequence(
+            F.col("_block"), F.least(F.col("_block") + (_COPY_BLOCK - 1), F.col("_copies")))))
         .select(*columns, F.when(F.col("_copy") <= F.col("_n_test"), F.lit("test"))
                 .otherwise(F.lit("train")).alias(out))
     )

@@ -72,11 +72,6 @@ def whitespace_tokens(t: str) -> str:
             f"ELSE regexp_split_to_array(regexp_replace({low}, '{WS}+$', ''), '{WS}') END)")
 
 
-def without_stop_words(tokens: str, stop_list: str = "sw.words") -> str:
-    """``stop_list`` is a list column, typically from the ``stop_list_cte`` row."""
-    return f"list_filter({tokens}, lambda x: NOT list_contains({stop_list}, x))"
-
-
 def with_bigrams(tokens: str) -> str:
     return (f"list_concat({tokens}, list_transform(range(1, len({tokens})), "
             f"lambda i: {tokens}[i] || ' ' || {tokens}[i + 1]))")

@@ -16,6 +16,7 @@ from tonality.plans.inputs import (
     binary_floor_rows_with_text,
     documents,
     floor_rows_with_text,
+    rescaled_binary_rows,
     reviews,
     stop_words,
 )
@@ -76,6 +77,33 @@ def hashed_logreg_job(labelled: DataFrame, stop_word_list: list[str], fraction:
         "n_test long, accuracy double")
 
 
+def threshold_sweep(spark: SparkSession, root: str, fraction: float = 0.2,
+                    seed: int = 42) -> DataFrame:
+    """Confusion counts, precision and recall of the hashed logistic regression on test reviews,
+    at probability thresholds 0.1 to 0.9. A review is predicted positive above the threshold."""
+    usable = rescaled_binary_rows(reviews(spark, root))
+    split = random_split(usable, fraction, seed, cols=["review_id", "text"]).select(
+        "split", "label", T.remove_stop_words(T.tokenize_whitespace("text"), stop_words(spark, root))
+        .alias("tokens")
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    model = linear.fit_hashed_logreg(split.where(F.col("split") == "train"))
+    scored = linear.apply_hashed_logreg(model, split.where(F.col("split") == "test"))
+    # Thresholds passed by each row, counted per label: at most twenty rows.
+    tenths = range(1, 10)
+    passed = sum((F.col("probability") > k / 10).cast("int") for k in tenths)
+    counts = scored.groupBy("label", passed.alias("passed")).count().collect()
+    split.unpersist()
+    rows = []
+    for k in tenths:
+        tp, fp, fn, tn = (sum(r["count"] for r in counts if r["label"] == label
+                              and (r["passed"] >= k) == above)
+                          for above, label in ((True, 1), (True, 0), (False, 1), (False, 0)))
+        rows.append((k / 10, tp, fp, fn, tn, tp / (tp + fp) if tp + fp else 0.0,
+                     tp / (tp + fn) if tp + fn else 0.0))
+    return spark.createDataFrame(rows, "threshold double, tp long, fp long, fn long, tn long, "
+                                       "precision double, recall double")
+
+
 # ----------------------------------------------------------------------------------------------
 # Word TF-IDF classifier
 # ----------------------------------------------------------------------------------------------

@@ -15,4 +15,7 @@ def split_random(spark: SparkSession, root: str, fraction: float = 0.2,
 
 def split_exact(spark: SparkSession, root: str, fraction: float = 0.2,
                 seed: int = 42) -> DataFrame:
-    return exact_split(reviews(spark, root), fraction, seed).select("review_id", "split")
+    """The label takes no part in the order, so correcting one never moves its row."""
+    rows = reviews(spark, root)
+    order = [c for c in rows.columns if c != "sentiment"]
+    return exact_split(rows, fraction, seed, cols=order).select("review_id", "split")

@@ -62,14 +62,6 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the configured checkpoint folder, or ``fallback`` only when none is configured."""
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir() and not spark.conf.get("spark.checkpoint.dir", None):
-        sc.setCheckpointDir(fallback)
-    return checkpoint_dir(spark)
-
-
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one Parquet table ``<root>/<name>.parquet``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")

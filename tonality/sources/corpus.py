@@ -35,7 +35,8 @@ def compress_corpus(spark: SparkSession, source: str | Sequence[str], destinatio
         lines = lines.repartition(num_shards)
     mode = "overwrite" if overwrite else "errorifexists"
     lines.write.mode(mode).option("compression", "gzip").text(destination)
-    return read_corpus_lines(spark, destination)
+    # The written lines have lost their line ends, so a CR that is left belongs to the record.
+    return spark.read.option("lineSep", "\n").text(destination)
 
 
 def line_multiset(lines: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ per-batch sink.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,15 +24,19 @@ def start_incoming_scoring(stream: DataFrame, model: NaiveBayesModel, table: str
     prediction``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        scored = model.score(batch.select("incoming_id", "text"), "incoming_id",
-                             tokenize_words("text"))
-        out = batch.select("incoming_id", "product_id", "received_at").join(
-            scored, "incoming_id").select(
-            "incoming_id", "product_id", "received_at",
-            *[F.col("scores")[i].alias(f"score_{c}") for i, c in enumerate(model.classes)],
-            "prediction",
-        )
-        write_batch(out, table, batch_id)
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)     # it is read several times
+        try:
+            scored = model.score(batch.select("incoming_id", "text"), "incoming_id",
+                                 tokenize_words("text"))
+            out = batch.select("incoming_id", "product_id", "received_at").join(
+                scored, "incoming_id").select(
+                "incoming_id", "product_id", "received_at",
+                *[F.col("scores")[i].alias(f"score_{c}") for i, c in enumerate(model.classes)],
+                "prediction",
+            )
+            write_batch(out, table, batch_id)
+        finally:
+            batch.unpersist()
 
     writer = stream.dropDuplicates(["incoming_id"]).writeStream.foreachBatch(write).option(
         "checkpointLocation", checkpoint)
