@@ -27,7 +27,7 @@ from tonality.llm.common import settle
 IDS_MAGIC, TABLE_MAGIC, FOOTER_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 # Words whose ids a task remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_200_000
 
 _encoders: dict[tuple[str, bool], TextEncoder] = {}
 
@@ -50,14 +50,32 @@ class TextEncoder:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Encode many words of letters as one text, cut where the tokenizer saw the next word."""
+        out = []
+        for lo in range(0, len(words), 1000):
+            some = words[lo:lo + 1000]
+            (found,) = self._tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)
+            ids, word = np.array(found.ids, "<u4"), np.array(found.word_ids)
+            starts = np.flatnonzero(np.diff(word, prepend=-1))
+            if len(starts) != len(some):
+                out += self._encode(some)
+                continue
+            data, cuts = ids.tobytes(), [*(4 * starts).tolist(), 4 * len(ids)]
+            out += [data[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+        return out
+
     def _learn(self, words: set[bytes]) -> None:
         """Encode new words; a final stop or comma after a letter or digit is encoded apart."""
         if len(self._known) > REMEMBERED_WORDS:
             self._known.clear()
         ended = {w for w in words if w[-1:] in (b".", b",") and w[-2:-1].isalnum()}
         plain = (words - ended) | {w[:-1] for w in ended} | {w[-1:] for w in ended}
-        plain = list(plain - self._known.keys())
-        self._known.update(zip(plain, self._encode([w.decode() for w in plain]), strict=True))
+        texts = {w: w.decode() for w in plain - self._known.keys()}
+        letters = [w for w, text in texts.items() if text.isalpha()]
+        others = list(texts.keys() - set(letters))
+        for group, encode in ((letters, self._encode_words), (others, self._encode)):
+            self._known.update(zip(group, encode([texts[w] for w in group]), strict=True))
         self._known.update({w: self._known[w[:-1]] + self._known[w[-1:]] for w in ended})
 
     def __call__(self, texts: list[str]) -> list[bytes]:

@@ -43,7 +43,7 @@ def _features(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
                      (np.maximum(found.ends + n, found.starts), found.ends))
     rows = [(hashed(*span) >> np.uint64(20)).astype(np.int64) % ROWS + k * ROWS
             for k, span in enumerate(spans)]
-    return np.stack(rows, axis=1), found.first
+    return np.stack(rows, axis=1).astype(np.int32), found.first
 
 
 def _windows(first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -145,7 +145,7 @@ class ToxicityModel:
     def window_logits(self, rows: np.ndarray, start: np.ndarray, length: np.ndarray,
                       block: int = 1024) -> np.ndarray:
         """Logit of every window over the words whose table rows are ``rows``."""
-        vectors = self.weights["table"][rows].sum(1) if len(rows) else np.zeros((0, INPUT))
+        vectors = sum(self.weights["table"][feature] for feature in rows.T)
         logits = np.empty(len(start), np.float32)
         for lo in range(0, len(start), block):
             at, mask = _positions(start[lo:lo + block], length[lo:lo + block])
@@ -175,16 +175,17 @@ class ToxicityModel:
         begins = np.diff(text, prepend=-1) > 0
         worded = labels[text[begins]]                           # texts without words drop out
         in_text = np.searchsorted(start[begins], np.arange(len(rows)), "right")
-        pairs = np.unique(rows * (base + 1) + in_text[:, None])
-        seen_in = [np.bincount(pairs[worded[pairs % (base + 1) - 1] == k] // (base + 1),
-                               minlength=len(self.weights["table"])) for k in (0, 1)]
+        seen_in = np.zeros((2, len(self.weights["table"])), np.int64)
+        for feature in rows.T:                                  # documents of each class that have it
+            pairs = np.unique(feature.astype(np.int64) * (base + 1) + in_text)
+            np.add.at(seen_in, (worded[pairs % (base + 1) - 1], pairs // (base + 1)), 1)
         common = sum(seen_in) >= LEAST_DOCUMENTS
         self.weights["table"] *= common[:, None]
         # The first windows to learn from hold the word or affix most typical of toxic texts.
         shares = [(n + 0.5) / (np.sum(worded == k) + 1) for k, n in enumerate(seen_in)]
         typical = np.where(common, np.log(shares[1] / shares[0]), 0)
         self.weights["table"][:, 0] = typical / 2               # a start that needs few examples
-        typical = typical[rows].max(1)
+        typical = np.maximum.reduce([typical[feature] for feature in rows.T])
         rng, step = np.random.default_rng(seed), 0
         moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in self.weights.items()}
         group = np.cumsum(begins) - 1
