@@ -51,18 +51,14 @@ class TextEncoder:
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        """Encode many words of letters as one text, cut where the tokenizer saw the next word."""
-        out = []
+        """Encode many words of letters as one text, with bars between them to cut it at."""
+        out, (bar,) = [], np.frombuffer(self._encode(["|"])[0], "<u4")
         for lo in range(0, len(words), 1000):
             some = words[lo:lo + 1000]
-            (found,) = self._tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)
-            ids, word = np.array(found.ids, "<u4"), np.array(found.word_ids)
-            starts = np.flatnonzero(np.diff(word, prepend=-1))
-            if len(starts) != len(some):
-                out += self._encode(some)
-                continue
-            data, cuts = ids.tobytes(), [*(4 * starts).tolist(), 4 * len(ids)]
-            out += [data[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+            data = self._encode([" | ".join(some)])[0]
+            bars = (4 * np.flatnonzero(np.frombuffer(data, "<u4") == bar)).tolist()
+            out += [data[a:b] for a, b in zip([0, *(b + 4 for b in bars)], [*bars, len(data)],
+                                              strict=True)]
         return out
 
     def _learn(self, words: set[bytes]) -> None:
