@@ -22,7 +22,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonality.llm.bytetext import (
@@ -62,8 +62,20 @@ class Similarity:
             bounds.append(max(bounds[-1] + 1, int(bounds[-1] * SIZE_STEP)))
         return np.array(bounds)
 
+    def differ(self, k: int) -> int:
+        """The most n-grams that linked sets of class k can differ in."""
+        return 2 * (int(self._bounds[k]) - 1) * (100 - self.percent) // (100 + self.percent)
+
+    def spared(self, k: int) -> int:
+        """How many of its most common parts each set of class k may leave out of the join.
+
+        There are as many more parts, so linked sets share one more than that. The rarest part
+        that they share is then left out by neither.
+        """
+        return self.differ(k) // 4
+
     def parts(self, grams: np.ndarray) -> np.ndarray:
-        """Keys of the parts of a set of hashes; linked sets that differ share at least one.
+        """Keys of the parts of a set of hashes, with the size class in the low six bits.
 
         A pair meets in the size class of its larger set, so a set also takes part in the next
         class if a linked set could be there.
@@ -71,10 +83,10 @@ class Similarity:
         n, keys = len(grams), []
         largest = n * 100 // self.percent
         for k in range(*np.searchsorted(self._bounds, [n, largest], "right") + [0, 1]):
-            differ = 2 * (int(self._bounds[k]) - 1) * (100 - self.percent) // (100 + self.percent)
+            differ = self.differ(k)
             if not differ:
                 continue                               # only equal sets are linked
-            count = differ + 1 + SPARE_PARTS
+            count = differ + 1 + self.spared(k) + SPARE_PARTS
             part = (grams % np.uint64(count)).astype(np.int64)
             value = mix(grams ^ np.uint64(k))
             low, high = (np.bincount(part, (value >> s & np.uint64(0xFFFFFFFF)).astype(float), count)
@@ -84,7 +96,8 @@ class Similarity:
                 low, high, number = low[filled], high[filled], np.flatnonzero(filled)
             else:
                 number = np.arange(count)
-            keys.append(mix(low + (high << np.uint64(32)) + mix(number.astype(np.uint64))))
+            key = mix(low + (high << np.uint64(32)) + mix(number.astype(np.uint64)))
+            keys.append(key & ~np.uint64(63) | np.uint64(k))
         return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 
@@ -248,9 +261,15 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity(), id_co
     # Equal sets go through the join as one document.
     first = settle(profiles.where("n > 0").groupBy("name", "n").agg(F.min("id").alias("id")))
     cells = rows_with_ids(profiles, first, "id").select("id", F.explode("parts").alias("part"))
-    pivots = cells.groupBy("part").agg(F.min("id").alias("pivot"), F.max("id").alias("last"))
-    members = settle(cells.join(pivots.where("pivot < last"), "part").select("pivot", "id")
-                     .distinct())
+    pivots = cells.groupBy("part").agg(F.min("id").alias("pivot"), F.max("id").alias("last"),
+                                        F.count("*").alias("sets"))
+    size_class = F.col("part").bitwiseAND(63)
+    spared = F.array(*[F.lit(similarity.spared(k)) for k in range(len(similarity._bounds))])
+    common_first = Window.partitionBy("id", size_class).orderBy(F.desc("sets"), "part")
+    members = settle(cells.join(pivots.where("pivot < last"), "part")
+                     .withColumn("place", F.row_number().over(common_first))
+                     .where(F.col("place") > F.get(spared, size_class.cast("int")))
+                     .select("pivot", "id").distinct())
     sets = rows_with_ids(texts, members, "id").mapInArrow(gram_sets, f"id {kind}, grams binary")
     sizes = members.groupBy("pivot").count()
     regions = settle(members.join(sizes, "pivot").join(sets, "id"))

@@ -21,7 +21,7 @@ from tonality.llm.bytetext import ALPHANUMERIC, LOWER, Chunk, SpanHasher, chunks
 WINDOW, STRIDE = 48, 32
 INPUT, HIDDEN, ROWS = 12, 12, 1 << 15
 # Labelled documents used for training, of each class at most.
-TRAINING_ROWS = 2000
+TRAINING_ROWS = 1500
 ROUNDS, BATCH, RATE = 14, 128, 0.01
 LEAST_DRAWN = 500
 # Rounds that start with a new search for each document's worst window.
