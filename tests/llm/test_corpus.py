@@ -141,7 +141,7 @@ def test_token_files_round_trip(docs, rows, tmp_path):
     files = write_token_files(docs, f"file://{tmp_path}/tokens", path, 2, by_word=True)
     got, whole, start = _by_id(read_token_files(files)), TextEncoder(path, by_word=False), 0
     for i, t in rows.items():
-        ids = whole([t or ""])[0] + b"\2\0\0\0"
+        ids = whole(pa.array([t or ""]))[0] + b"\2\0\0\0"
         assert (bytes(got[i].ids), got[i].start) == (ids, start)
         start += len(ids) // 4
 
@@ -149,6 +149,7 @@ def test_token_files_round_trip(docs, rows, tmp_path):
 def test_words_encode_like_whole_texts():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     odd = ["It's DON'T a.b., x... é. É, ΟΔΟΣ İs <|endoftext|> áb ́x\ttab\x0bq y　z \x85 1,0.5", "., ,.", ""]
+    odd = pa.array([*odd, " é. ", "\x0b\x0c", "..", "a.. 9, \u0660. \xa0."], pa.large_string())
     assert TextEncoder(path, by_word=True)(odd) == TextEncoder(path, by_word=False)(odd)
 
 

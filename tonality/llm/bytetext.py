@@ -43,6 +43,11 @@ class Chunk:
     def text(self, i: int) -> bytes:
         return self.data[self.offsets[i]:self.offsets[i + 1]].tobytes()
 
+    def strings(self) -> pa.Array:
+        """The texts as an Arrow array without nulls."""
+        return pa.LargeStringArray.from_buffers(len(self), pa.py_buffer(self.offsets),
+                                                pa.py_buffer(self.data))
+
 
 def chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[Chunk]:
     """The UTF-8 bytes of a string column, cut between texts into chunks of about ``limit`` bytes."""

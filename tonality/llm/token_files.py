@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs as pafs
 import xxhash
 import zstandard
@@ -22,12 +23,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tonality.llm.bytetext import chunks
 from tonality.llm.common import settle
 
 IDS_MAGIC, TABLE_MAGIC, FOOTER_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 # Words whose ids a task remembers before it starts afresh.
 REMEMBERED_WORDS = 1_200_000
+# Text that is encoded at once: the more, the more often its words repeat.
+ENCODED_BYTES = 1 << 23
 
 _encoders: dict[tuple[str, bool], TextEncoder] = {}
 
@@ -44,7 +48,7 @@ class TextEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"      # Spark runs one task per core
         self._tokenizer, self._by_word = Tokenizer.from_file(path), by_word
-        self._known: dict[bytes, bytes] = {}
+        self._known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -61,27 +65,34 @@ class TextEncoder:
                                               strict=True)]
         return out
 
-    def _learn(self, words: set[bytes]) -> None:
+    def _learn(self, words: list[str]) -> None:
         """Encode new words; a final stop or comma after a letter or digit is encoded apart."""
+        ended = [w for w in words if w[-1] in ".," and w[-2:-1].isalnum() and w[-2:-1].isascii()]
+        plain = {*words, *(w[:-1] for w in ended), *".,"}.difference(ended, self._known)
+        letters = [w for w in plain if w.isalpha()]
+        others = [w for w in plain if not w.isalpha()]
+        self._known.update(zip(letters, self._encode_words(letters), strict=True))
+        self._known.update(zip(others, self._encode(others), strict=True))
+        self._known.update((w, self._known[w[:-1]] + self._known[w[-1]]) for w in ended)
+
+    def __call__(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text of an array that starts at its buffers' start and has no nulls."""
+        if not self._by_word:
+            return self._encode(texts.to_pylist())
+        split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+        coded = split.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
         if len(self._known) > REMEMBERED_WORDS:
             self._known.clear()
-        ended = {w for w in words if w[-1:] in (b".", b",") and w[-2:-1].isalnum()}
-        plain = (words - ended) | {w[:-1] for w in ended} | {w[-1:] for w in ended}
-        texts = {w: w.decode() for w in plain - self._known.keys()}
-        letters = [w for w, text in texts.items() if text.isalpha()]
-        others = list(texts.keys() - set(letters))
-        for group, encode in ((letters, self._encode_words), (others, self._encode)):
-            self._known.update(zip(group, encode([texts[w] for w in group]), strict=True))
-        self._known.update({w: self._known[w[:-1]] + self._known[w[-1:]] for w in ended})
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        if not self._by_word:
-            return self._encode(texts)
-        split = [text.encode().lower().split() for text in texts]
-        new = set().union(*split) - self._known.keys()
-        if new:
-            self._learn(new if len(self._known) <= REMEMBERED_WORDS else set().union(*split))
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
+        self._learn([w for w in distinct if w and w not in self._known])
+        self._known[""] = b""                    # white space at either end of a text
+        ids = pa.array(map(self._known.__getitem__, distinct), pa.large_binary()).take(coded.indices)
+        if not len(ids):
+            return [b""] * len(texts)
+        _, ends, data = ids.buffers()
+        ends = np.frombuffer(ends, np.int64)[split.offsets.to_numpy() - split.offsets[0].as_py()]
+        data = memoryview(data) if data else b""
+        return [bytes(data[a:b]) for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
 
 
 def encoder(path: str, by_word: bool) -> TextEncoder:
@@ -169,10 +180,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
                 files, local = _open_folder(path)
                 files.create_dir(os.path.dirname(local), recursive=True)
                 writer = TokenFileWriter(stream := files.open_output_stream(local, compression=None))
-            for lo in range(0, batch.num_rows, 64):
-                rows = batch.slice(lo, 64)
-                texts = [text or "" for text in rows.column(1).to_pylist()]
-                for doc_id, ids in zip(rows.column(0).to_pylist(), encode(texts), strict=True):
+            for chunk in chunks(batch.column(1), ENCODED_BYTES):
+                doc_ids = batch.column(0).slice(chunk.first, len(chunk)).to_pylist()
+                for doc_id, ids in zip(doc_ids, encode(chunk.strings()), strict=True):
                     writer.add(doc_id, ids + end)
         if writer is not None:
             count = writer.close()
