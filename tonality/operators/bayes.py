@@ -11,10 +11,11 @@ Definitions (smoothing ``alpha``, default 1):
   with the highest score, ties going to the smallest label. A document with no known term keeps
   the priors.
 
-The model keeps one row per term with its IDF and an array of ``log_theta`` in class order, so
-scoring is a single join on the term followed by one aggregation per document. Since
-``weight = raw / ||raw||``, the per-document sums are taken over raw ``count x idf`` values and
-divided by the norm afterwards; no window over documents is needed.
+Masses are summed as rows of ``(class, term)``, so any number of classes can be fitted. The model
+keeps one row per term with its IDF and an array of ``log_theta`` in class order, so scoring is a
+single join on the term followed by one aggregation per document. Since ``weight = raw / ||raw||``,
+the per-document sums are taken over raw ``count x idf`` values and divided by the norm afterwards;
+no window over documents is needed.
 """
 
 from __future__ import annotations
@@ -37,7 +38,9 @@ from tonality.operators.features import (
     term_counts,
 )
 
-MAX_CLASSES = 1000
+
+def _array(values: Sequence[int | float]) -> Column:
+    return F.array(*map(F.lit, values))
 
 
 @dataclass
@@ -54,8 +57,7 @@ class NaiveBayesModel:
 
     def log_theta_rows(self) -> DataFrame:
         """One row per (class, term): ``label, term, log_theta, log_prior``."""
-        classes = F.array(*[F.lit(c) for c in self.classes])
-        priors = F.array(*[F.lit(p) for p in self.log_priors])
+        classes, priors = _array(self.classes), _array(self.log_priors)
         return self.terms.select(
             "term", F.posexplode("log_theta").alias("_pos", "log_theta")
         ).select(
@@ -71,21 +73,22 @@ class NaiveBayesModel:
         Terms outside the vocabulary are dropped before normalising; documents with null text or
         no known term are scored from the priors.
         """
-        k = len(self.classes)
         counts = term_counts(docs, [id_col], terms)
         joined = join_on_term(counts, self.terms, self.hot_cut).withColumn(
             "_raw", F.col("count") * F.col("idf"))
         sums = joined.groupBy(id_col).agg(
             F.sum(F.col("_raw") * F.col("_raw")).alias("_ss"),
-            *[F.sum(F.col("_raw") * F.col("log_theta")[i]).alias(f"_s{i}") for i in range(k)],
+            F.collect_list(F.struct("_raw", "log_theta")).alias("_terms"),
         )
         scored = docs.select(id_col).join(sums, id_col, "left")
+        # A document's terms, folded into one score per class.
         norm = F.sqrt(F.col("_ss"))
-        scores = F.array(*[
-            F.lit(self.log_priors[i]) + F.coalesce(F.col(f"_s{i}") / norm, F.lit(0.0))
-            for i in range(k)
-        ])
-        classes = F.array(*[F.lit(c) for c in self.classes])
+        scores = F.aggregate(
+            F.coalesce("_terms", F.array().cast(sums.schema["_terms"].dataType)),
+            _array(self.log_priors),
+            lambda total, term: F.zip_with(
+                total, term["log_theta"], lambda t, theta: t + term["_raw"] * theta / norm))
+        classes = _array(self.classes)
         return scored.select(id_col, scores.alias("scores")).withColumn(
             "prediction",
             F.element_at(classes, F.array_position("scores", F.array_max("scores")).cast("int")),
@@ -99,10 +102,8 @@ def _class_counts(docs: DataFrame, label: str, copies: str | None) -> list[tuple
     weight = F.col(copies) if copies else F.lit(1)
     rows = (
         docs.groupBy(label).agg(F.sum(weight).cast("long").alias("n"))
-        .orderBy(label).limit(MAX_CLASSES + 1).collect()
+        .orderBy(label).collect()
     )
-    if len(rows) > MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} classes in column {label!r}")
     if any(r[0] is None for r in rows):
         raise ValueError(f"column {label!r} holds nulls; drop unlabelled rows before fitting")
     return [(int(r[0]), int(r[1])) for r in rows]
@@ -128,29 +129,31 @@ def fit_naive_bayes(docs: DataFrame, id_col: str, label: str, terms: str | Colum
     vocab = counts.groupBy("term").agg(F.sum(weight).cast("long").alias("df")).withColumn(
         "idf", smoothed_idf(F.col("df"), n_docs)).persist(StorageLevel.MEMORY_AND_DISK)
     weights = normalised_weights(counts, vocab, [id_col], carry=carry, n_docs=n_docs)
-    w = weights.withColumn("_mw", F.col("weight") * weight)
-    mass = w.groupBy("term").agg(*[
-        F.sum(F.when(F.col(label) == c, F.col("_mw")).otherwise(F.lit(0.0))).alias(f"_m{i}")
-        for i, c in enumerate(classes)
-    ])
-    mass = mass.join(vocab.select("term", "df", "idf"), "term").persist(
-        StorageLevel.MEMORY_AND_DISK)
-    totals = mass.agg(F.count(F.lit(1)).alias("v"),
-                      *[F.sum(f"_m{i}").alias(f"_t{i}") for i in range(len(classes))]).first()
-    v = int(totals["v"])
+    mass = (
+        weights.groupBy("term", F.col(label).cast("long").alias("_class"))
+        .agg(F.sum(F.col("weight") * weight).alias("_mass"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    totals = {r["_class"]: r["total"] for r in
+              mass.groupBy("_class").agg(F.sum("_mass").alias("total")).collect()}
+    v = vocab.count()
     counts.unpersist()
     if v == 0:
         mass.unpersist()
         vocab.unpersist()
         raise ValueError("empty vocabulary: no training document has a term")
-    log_theta = F.array(*[
-        F.log((F.col(f"_m{i}") + F.lit(alpha)) / F.lit(float(totals[f"_t{i}"]) + alpha * v))
-        for i in range(len(classes))
-    ])
+    by_class = mass.groupBy("term").agg(
+        F.map_from_entries(F.collect_list(F.struct("_class", "_mass"))).alias("_masses"))
+    log_theta = F.zip_with(
+        _array(classes).cast("array<long>"),
+        _array([totals.get(c, 0.0) + alpha * v for c in classes]),
+        lambda c, total: F.log(
+            (F.coalesce(F.try_element_at("_masses", c), F.lit(0.0)) + F.lit(alpha)) / total))
     # The fitted table is written to the checkpoint folder: scoring jobs and streams read it
     # without holding cache, and a lost executor re-reads it rather than refitting.
     checkpoint_dir(docs.sparkSession)
-    table = mass.select("term", "df", "idf", log_theta.alias("log_theta")).checkpoint()
+    table = by_class.join(vocab, "term").select(
+        "term", "df", "idf", log_theta.alias("log_theta")).checkpoint()
     mass.unpersist()
     vocab.unpersist()
     priors = [math.log(n / n_docs) for _, n in counted]

@@ -38,9 +38,9 @@ def build_session(app_name: str = "tonality", master: str | None = None,
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Uses the directory already set on the context or ``spark.checkpoint.dir``. Only when neither is
-    set does it choose one: a fresh temporary folder in local mode (the driver is the only machine),
-    otherwise a folder under the SQL warehouse, which a cluster keeps on shared storage.
+    Uses the directory already set on the context or ``spark.checkpoint.dir``. When neither is set,
+    local mode gets a fresh temporary folder, as the driver is the only machine. A cluster needs
+    storage that all machines share, which only its owner can name, so there it is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -48,11 +48,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        if sc.master.startswith("local"):
-            configured = tempfile.mkdtemp(prefix="tonality-checkpoints-")
-        else:
-            warehouse = spark.conf.get("spark.sql.warehouse.dir")
-            configured = f"{warehouse.rstrip('/')}/_tonality_checkpoints"
+        if sc.master != "local" and not sc.master.startswith("local["):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all "
+                               "executors share")
+        configured = tempfile.mkdtemp(prefix="tonality-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 

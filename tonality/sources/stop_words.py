@@ -1,7 +1,6 @@
-"""Stop-word lists read from a table, with a checked size bound.
+"""Stop-word lists read from a table.
 
-The list is inlined into the token filter as a literal set, so it must stay small: loading fails
-beyond ``max_words`` rather than shipping an unbounded table to every task.
+The list is inlined into the token filter as a literal set: a stop list is a table of fixed size.
 """
 
 from __future__ import annotations
@@ -9,16 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_STOP_WORDS = 100_000
-
 
 def load_stop_words(table: DataFrame, keep_negations: bool = False, word: str = "word",
-                    negation: str = "is_negation", max_words: int = MAX_STOP_WORDS) -> list[str]:
+                    negation: str = "is_negation") -> list[str]:
     """Lower-cased stop words; with ``keep_negations`` the words flagged as negations are left out."""
     rows = table.where(F.col(word).isNotNull())
     if keep_negations:
         rows = rows.where(~F.coalesce(F.col(negation), F.lit(False)))
-    words = rows.select(F.lower(F.col(word)).alias("w")).distinct().limit(max_words + 1).collect()
-    if len(words) > max_words:
-        raise ValueError(f"stop-word table has more than {max_words} words")
-    return sorted(r["w"] for r in words)
+    return sorted(r["w"] for r in rows.select(F.lower(F.col(word)).alias("w")).distinct().collect())
