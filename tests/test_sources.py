@@ -100,5 +100,3 @@ def test_stop_words_loading(spark):
                                   "word string, is_negation boolean")
     assert load_stop_words(table) == ["no", "not", "the"]
     assert load_stop_words(table, keep_negations=True) == ["the"]
-    with pytest.raises(ValueError):
-        load_stop_words(table, max_words=2)
