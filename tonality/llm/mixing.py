@@ -23,6 +23,9 @@ BUCKETS = 1 << 15
 EVIDENCE_WORDS = 3
 GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 TOLERANCE, MAX_STEPS = 1e-4, 60
+# How much a mixture with a least rate exceeds the smallest size that could meet the targets. At that
+# size, documents between two domains leave no rates that do.
+ROOM = 1.01
 
 
 def _buckets(df: DataFrame, text_col: str, *keep: str) -> DataFrame:
@@ -90,7 +93,7 @@ def fit_rates(members: DataFrame, targets: list[float], least: float = 0.0) -> D
 
     Minimises the squared errors of the domains' expected tokens, relative to their present size,
     over rates of at least ``least``. The mixture is as large as the input, or just large enough
-    that ``least`` doesn't stand against the targets. Domains without expected tokens are left out.
+    (see ``ROOM``) that ``least`` doesn't stand against the targets. Domains without expected tokens are left out.
     """
     words = lambda k, rate: F.sum(F.col("n_words") * F.get("posterior", F.lit(k)) * rate)
     expected = lambda rate: [x or 0.0 for x in members.agg(
@@ -99,7 +102,7 @@ def fit_rates(members: DataFrame, targets: list[float], least: float = 0.0) -> D
     goal = [t if n > 0 else 0.0 for t, n in zip(targets, now, strict=True)]
     size = sum(now) / (sum(goal) or 1)
     if least:
-        size = max([size, *(least * n / g for n, g in zip(now, goal, strict=True) if g)])
+        size = max([size, *(ROOM * least * n / g for n, g in zip(now, goal, strict=True) if g)])
     steps: list[list[float]] = []
     got = expected(_rate(steps, least)) if least > 1 else now
     while len(steps) < MAX_STEPS:
