@@ -228,6 +228,25 @@ def test_large_region_is_split_without_losing_links(spark, monkeypatch):
     assert split == _by_id(similar_groups(df, Similarity(1, 90)))
 
 
+def test_large_region_behind_partial_copies(spark, monkeypatch):
+    """Partial copies have the smallest ids, but leave out parts that the full copies meet in."""
+    from tonality.llm import jaccard_join
+
+    rnd, base = random.Random(7), [f"w{k}" for k in range(200)]
+    texts = [" ".join(w if rnd.random() > changed else f"{w}x{i}" for w in base)
+             for i, changed in enumerate([0.35] * 600 + [0.03] * 100)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    monkeypatch.setattr(jaccard_join, "REGION_ROWS", 16)
+    got = _by_id(similar_groups(df, Similarity(1, 90)))
+    sets, group = [set(t.split()) for t in texts], list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 90 * len(a | b):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    assert len(set(group)) == 607 and [got[i].component_id for i in range(len(texts))] == group
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(k, k + 1) for k in range(40)] + [(90, 80), (7, 7)],
                                   "a long, b long")

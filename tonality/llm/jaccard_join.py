@@ -197,26 +197,29 @@ def _join_region(similarity: Similarity):
 def _split_large(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Cut regions of over REGION_ROWS documents into tasks such that linked pairs still meet.
 
-    Distance to the region's pivot cuts it into rings as wide as the allowed distance, so linked
-    documents are in the same or in neighbouring rings. Rings that are still too large are
-    compared block by block.
+    Distance to the region's first member cuts it into rings as wide as the allowed distance, so
+    linked documents are in the same or in neighbouring rings. Rings that are still too large are
+    compared block by block. The pivot itself need not be a member: it may have left out the part.
     """
     width = 1 - similarity.percent / 100 + 1e-9
 
     def rings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ring = []
-            for own, pivot in zip(batch.column("grams"), batch.column("pivot_grams"), strict=True):
-                own, pivot = (np.frombuffer(x.as_py(), np.uint64) for x in (own, pivot))
-                common = len(np.intersect1d(own, pivot, assume_unique=True))
-                ring.append(int((1 - common / (len(own) + len(pivot) - common)) / width))
+            for own, first in zip(batch.column("grams"), batch.column("first_grams"), strict=True):
+                own, first = (np.frombuffer(x.as_py(), np.uint64) for x in (own, first))
+                common = len(np.intersect1d(own, first, assume_unique=True))
+                ring.append(int((1 - common / (len(own) + len(first) - common)) / width))
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in ("pivot", "id", "grams")), pa.array(ring, pa.int32())],
                 ["pivot", "id", "grams", "ring"])
 
-    pivots = members.where("pivot = id").select("pivot", F.col("grams").alias("pivot_grams"))
+    # One row per region, so at most one per REGION_ROWS members.
+    first = (members.join(F.broadcast(members.groupBy("pivot").agg(F.min("id").alias("id"))),
+                          ["pivot", "id"])
+             .select("pivot", F.col("grams").alias("first_grams")))
     kind = members.schema["id"].dataType.simpleString()
-    ringed = members.join(pivots, "pivot").mapInArrow(
+    ringed = members.join(first, "pivot").mapInArrow(
         rings, f"pivot {kind}, id {kind}, grams binary, ring int")
     ringed = settle(ringed.withColumn("ring", F.explode(F.array("ring", F.col("ring") + 1))))
     sizes = ringed.groupBy("pivot", "ring").count().select(
