@@ -109,12 +109,13 @@ def test_longest_url_rule_decides(spark):
 def test_license_phrases_and_notices(spark):
     texts = ["See the MIT\nLicense, or the mit license.", "emit license", None, "",
              "a b\nLicensed under the Apache License, Version 2.0.\nc", "Licensed under CC BY-NC 4.0",
-             "GNU General  Public License é mit licensé"]
+             "GNU General  Public License é mit licensé", "😀😀😀😀 x mit license y MIT license"]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = _by_id(scan_licenses(df))
     assert [(r.n_words, r.n_base, r.first_word, r.last_word) for _, r in sorted(got.items())] == [
         (8, 2, 2, 6), (2, 0, None, None), (0, 0, None, None), (0, 0, None, None),
-        (11, 1, 5, 5), (7, 0, None, None), (7, 1, 1, 1)]
+        (11, 1, 5, 5), (7, 0, None, None), (7, 1, 1, 1),
+        (7, 2, 2, 5)]
     assert got[0].labels == ["mit"] and got[4].labels == ["apache"] and got[6].labels == ["gpl"]
     assert "cc-by-nc" in got[5].labels and got[5].base_labels == [] and got[5].score == 1.0
 

@@ -68,7 +68,7 @@ def read_documents(df: DataFrame, tokens: list[str], id_col: str = "doc_id",
     count = lambda part: F.size(_words(part)).cast("long")
     # A phrase needs its longest word, which is much cheaper to look for.
     needed = {max(p.split(), key=lambda w: (len(w), w)) for p in phrases.values()}
-    text, lowered, some = F.col("_text"), F.lower("_text"), F.col("_at") > 0
+    text, lowered, some = F.col("_text"), F.lower("_text"), F.col("_some")
     possible = lowered.contains(needed.pop())
     for word in needed:
         possible |= lowered.contains(word)
@@ -77,11 +77,12 @@ def read_documents(df: DataFrame, tokens: list[str], id_col: str = "doc_id",
     return (
         df.select(F.col(id_col), F.coalesce(text_col, F.lit("")).alias("_text"))
         .select(id_col, "_text", _words(lowered).alias("_words"),
-                F.when(possible, F.regexp_instr("_text", F.lit(either))).otherwise(0).alias("_at"))
+                (possible & text.rlike(either)).alias("_some"))
         .select(id_col, F.size("_words").cast("long").alias("n_words"),
                 F.when(some, F.regexp_count("_text", F.lit(either))).otherwise(0).cast("long")
                 .alias("n_base"),
-                F.when(some, count(F.expr("substring(_text, 1, _at - 1)"))).alias("first_word"),
+                F.when(some, count(F.regexp_extract("_text", "(?s)^(.*?)" + either, 1)))
+                .alias("first_word"),
                 F.when(some, count(F.regexp_extract("_text", "(?s)^(.*)" + either, 1)))
                 .alias("last_word"),
                 F.when(some, F.array_compact(F.array(*labels))).otherwise(_strings([]))
