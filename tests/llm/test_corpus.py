@@ -120,6 +120,23 @@ def test_license_phrases_and_notices(spark):
     assert "cc-by-nc" in got[5].labels and got[5].base_labels == [] and got[5].score == 1.0
 
 
+def test_notices_wrapped_over_lines(spark):
+    bsd = ("Redistribution and use in source and binary forms, with or without\n{}modification, are "
+           "permitted provided that the following conditions\n{}are met:\n")
+    mit = ("Permission is hereby granted, free of charge, to any person\n\nobtaining a copy of this "
+           "software and\n\nassociated documentation files (the")
+    apart = " ".join(WORDS * 2)
+    texts = {bsd.format("", ""): ["bsd"], f"{apart}\n# {bsd.format('# ', '# ')}{apart}": ["bsd"],
+             "dnl " + bsd.format("dnl ", "dnl "): ["bsd"], f"{apart} {mit}": ["mit"],
+             f"{mit}\n{apart}\n{bsd.format('', '')}": ["bsd", "mit"],
+             "Licensed under\nCC BY 4.0": ["cc-by"], f"Licensed under\n{apart}\nCC BY 4.0": [],
+             bsd.format(apart, ""): [], bsd.split("{}")[0]: []}
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = _by_id(scan_licenses(df))
+    assert [got[i].labels for i in range(len(texts))] == list(texts.values())
+    assert [got[i].score for i in range(len(texts))] == [float(bool(x)) for x in texts.values()]
+
+
 def test_golomb_codes_round_trip():
     rng = np.random.default_rng(2)
     for size, top in ((1, 1), (1, 1 << 50), (500, 600), (1000, 1 << 60)):

@@ -1,6 +1,7 @@
-"""License notices in text: exact phrases, and lines that hold most of a known notice's words.
+"""License notices in text: exact phrases, and blocks that hold most of a known notice's words.
 
-The second part is an exact set-similarity join of text blocks (lines) with notice templates.
+The second part is an exact set-similarity join of text blocks with notice templates. Blocks are
+lines, and stretches of about a notice's length wherever lines break, as notices are often wrapped.
 Tokens are ordered from rare to frequent over the whole corpus. A block can only hold the needed
 share of a template if it has one of the template's few rarest tokens (its prefix), so only those
 blocks are joined; length and position bounds drop more before the overlap is counted exactly.
@@ -93,11 +94,15 @@ def read_documents(df: DataFrame, tokens: list[str], id_col: str = "doc_id",
 def notice_blocks(df: DataFrame, read: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
                   containment: float = CONTAINMENT, id_col: str = "doc_id",
                   text_col: str = "text") -> DataFrame:
-    """Every line that holds at least ``containment`` of a template's distinct words.
+    """Every line or stretch that holds at least ``containment`` of a template's distinct words.
+
+    A stretch is a run of consecutive words over any line breaks. It has the template's length
+    divided by ``containment``, which leaves room for comment marks that are words.
 
     ``read`` is the settled result of ``read_documents`` with ``template_tokens(templates)``.
-    Columns: id, ``line`` (from 0), ``label``, ``share`` (of the template's words) and ``block``
-    (the line). A line that meets several templates gives a row for each.
+    Columns: id, ``line`` (from 0, null for a stretch), ``label``, ``share`` (of the template's
+    words) and ``block`` (the line, or the stretch's words in lower case). A block that meets
+    several templates gives a row for each, and a notice can be found as a line and as a stretch.
     """
     spark = df.sparkSession
     # At most one row per word of the templates.
@@ -105,24 +110,28 @@ def notice_blocks(df: DataFrame, read: DataFrame, templates: list[tuple[str, str
                  .groupBy("token").count().collect()}
     order = sorted(template_tokens(templates), key=lambda t: (frequency.get(t, 0), t))
     rank = {t: i for i, t in enumerate(order)}
-    prefixes = []
+    prefixes, reach = [], 1
     for label, notice in templates:
-        ranks = sorted({rank[t] for t in template_tokens([(label, notice)])})
+        tokens = template_tokens([(label, notice)])
+        ranks = sorted({rank[t] for t in tokens})
         need = ceil(containment * len(ranks) - 1e-9)
-        prefixes += [(order[r], label, ranks, place, need)
+        length = ceil(len(_notice_words(notice)) / containment)
+        reach = max(reach, length)
+        prefixes += [(order[r], label, ranks, place, need, tokens, length)
                      for place, r in enumerate(ranks[:len(ranks) - need + 1])]
     rare = _strings(sorted({p[0] for p in prefixes}))
     prefix = F.broadcast(spark.createDataFrame(
-        prefixes, "token string, label string, ranks array<int>, place int, need int"))
+        prefixes, "token string, label string, ranks array<int>, place int, need int, "
+                  "notice array<string>, length int"))
     rank_of = F.create_map(*[F.lit(x) for item in rank.items() for x in item])
     known = F.array_sort(F.array_compact(
         F.transform("words", lambda token: F.element_at(rank_of, token))))
     after_in_notice = F.size("ranks") - F.col("place")
     after_in_block = F.size("known") - F.array_position("known", F.get("ranks", "place")) + 1
     possible = settle(read.where(F.arrays_overlap("tokens", rare)).select(id_col))
-    return (
-        rows_with_ids(df.select(F.col(id_col), F.col(text_col)), possible, id_col)
-        .select(id_col, F.posexplode(F.split(text_col, "\n")).alias("line", "block"))
+    texts = rows_with_ids(df.select(F.col(id_col), F.col(text_col)), possible, id_col)
+    lines = (
+        texts.select(id_col, F.posexplode(F.split(text_col, "\n")).alias("line", "block"))
         .withColumn("words", F.array_distinct(_words(F.lower("block"))))
         .where(F.arrays_overlap("words", rare))
         .withColumn("token", F.explode(F.array_intersect("words", rare)))
@@ -138,10 +147,35 @@ def notice_blocks(df: DataFrame, read: DataFrame, templates: list[tuple[str, str
         .select(id_col, "line", "label", (F.col("common") / F.size("ranks")).alias("share"),
                 "block"))
 
+    # Each prefix token with the words around it that a stretch can reach.
+    nearby = lambda word, i: F.when(F.array_contains(rare, word), F.struct(
+        word.alias("token"), F.least(i + 1, F.lit(reach)).alias("at"),
+        F.slice("words", F.greatest(i + 2 - reach, F.lit(1)), F.lit(2 * reach - 1)).alias("near")))
+    shared = lambda words: F.size(F.array_intersect(words, "notice"))
+    stretch = lambda start: F.slice("near", start, F.col("length"))
+    starts = F.sequence(F.greatest(F.col("at") - F.col("length") + 1, F.lit(1)), "at")
+    stretches = (
+        # Exploding an array of one keeps the words from being split again for each of them.
+        texts.select(id_col, F.explode(F.array(_words(F.lower(text_col)))).alias("words"))
+        .select(id_col, F.inline(F.array_compact(F.transform("words", nearby))))
+        .join(prefix, "token")
+        .where(shared("near") >= F.col("need"))
+        .withColumn("best", F.array_max(F.transform(starts, lambda start: F.struct(
+            shared(stretch(start)).alias("common"), start.alias("start")))))
+        .where(F.col("best.common") >= F.col("need"))
+        .select(id_col, F.lit(None).cast("int").alias("line"), "label",
+                (F.col("best.common") / F.size("notice")).alias("share"),
+                F.array_join(stretch(F.col("best.start")), " ").alias("block")))
+    return lines.union(stretches)
+
+
+def _notice_words(notice: str) -> list[str]:
+    return re.findall("[0-9a-z]+", notice.lower())
+
 
 def template_tokens(templates: list[tuple[str, str]] = TEMPLATES) -> list[str]:
     """The distinct words of all notices (the notices are plain ASCII)."""
-    return sorted({w for _, notice in templates for w in re.findall("[0-9a-z]+", notice.lower())})
+    return sorted({w for _, notice in templates for w in _notice_words(notice)})
 
 
 def scan_licenses(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
