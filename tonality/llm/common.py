@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonality.session import checkpoint_dir, scratch_path
@@ -34,3 +34,19 @@ def rows_with_ids(df: DataFrame, ids: DataFrame, id_col: str, keep: bool = True)
     if ids.count() <= BROADCAST_IDS:
         ids = F.broadcast(ids)
     return df.join(ids, id_col, "left_semi" if keep else "left_anti")
+
+
+def number_rows(df: DataFrame, *order: str) -> DataFrame:
+    """``df``, settled, with ``place``: each row's number from 0 in the order of some columns.
+
+    Null comes first. Ranges of the order are sorted apart, and only their sizes (one row per
+    partition) are added up in one place.
+    """
+    ordered = settle(settle(df).repartitionByRange(*order).sortWithinPartitions(*order))
+    ordered = ordered.select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id()
+                             .bitwiseAND(F.lit((1 << 33) - 1)).alias("_at"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = ordered.groupBy("_part").agg(F.count("*").alias("_rows")).select(
+        "_part", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    return ordered.join(F.broadcast(before), "_part").select(
+        *df.columns, (F.col("_before") + F.col("_at")).alias("place"))

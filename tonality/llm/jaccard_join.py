@@ -35,7 +35,7 @@ from tonality.llm.bytetext import (
     words,
 )
 from tonality.llm.common import rows_with_ids, settle
-from tonality.llm.components import connected_components
+from tonality.llm.components import connected_components, local_components
 
 # Parts beyond the needed number, so that a shared part is empty only in very sparse sets.
 SPARE_PARTS = 2
@@ -111,20 +111,6 @@ def _gram_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
             yield np.unique(shingle_hashes(hashes[lo:hi], min(size, max(hi - lo, 1))))
 
 
-def _components(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The smallest member of each of ``count`` nodes' components."""
-    label = np.arange(count)
-    while True:
-        least = np.minimum(label[a], label[b])
-        new = label.copy()
-        np.minimum.at(new, label[a], least)
-        np.minimum.at(new, label[b], least)
-        new = new[new]
-        if (new == label).all():
-            return label
-        label = new
-
-
 class _Region:
     """The sets of one region, with n-grams numbered from 0; finds links between them."""
 
@@ -187,7 +173,7 @@ def _join_region(similarity: Similarity):
                          similarity)
         region.join(np.arange(count))
         a, b = (np.concatenate(x) for x in zip(*region.links, strict=True))
-        label = _components(count, a, b)
+        label = local_components(count, a, b)
         linked = np.flatnonzero(label != np.arange(count))
         ids = rows.column("id").combine_chunks()
         return pa.table([ids.take(pa.array(linked)), ids.take(pa.array(label[linked]))], ["a", "b"])

@@ -16,6 +16,9 @@ from tonality.llm.decontaminate import find_contamination, load_items
 from tonality.llm.exact_dedup import exact_duplicates
 from tonality.llm.jaccard_join import Similarity, similar_groups
 from tonality.llm.licenses import scan_licenses
+from tonality.llm.merkle import build_tree, fold_proof, prove_rows, row_digest
+from tonality.llm.minhash import near_copies
+from tonality.llm.periodic import periodic_runs
 from tonality.llm.repeats import remove_spans, repeated_spans
 from tonality.llm.shards import hilbert_shards
 from tonality.llm.mixing import mix_documents
@@ -131,3 +134,38 @@ def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     return mixed.select("doc_id", "n_words", *[
         F.get("posterior", F.lit(k)).alias(f"p_{name}") for k, name in enumerate(LANGUAGE_TARGETS)],
         "rate", "copies")
+
+
+def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents linked by 80 % similarity of their word pairs; the smallest id stays."""
+    groups = near_copies(read_table(spark, root, "documents"), size=2, percent=80)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def summarise_runs(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every document: their number, the longest one, and digests to compare by."""
+    found = periodic_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("before"), (-r["period"]).alias("shorter"))))
+    lines = F.transform("runs", lambda r: F.concat(
+        F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.before")).alias("start"), F.col("longest.length").alias("length"),
+        (-F.col("longest.shorter")).alias("period"),
+        F.expr("1000 * longest.length div -longest.shorter").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def verify_documents(docs: DataFrame, received_text: str) -> DataFrame:
+    """Check the texts in column ``received_text`` against the hash tree of the documents."""
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    rows = docs.select("doc_id", "lang", row_digest(*fields, "text").alias("leaf"),
+                       row_digest(*fields, received_text).alias("received"))
+    steps = F.transform("proof", lambda step: F.concat(step["before"], step["after"]))
+    return prove_rows(build_tree(rows, "doc_id", "lang", "leaf")).select(
+        "doc_id", "leaf", F.col("group_root").alias("subroot"), "root",
+        F.sha2(F.array_join(steps, ""), 256).alias("proof_sha256"),
+        fold_proof("received", "proof").alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
