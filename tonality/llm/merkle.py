@@ -5,9 +5,9 @@ group has a single digest, and the groups' digests become the root in the same w
 lists, level by level, the digests before and after its own node, so anyone who has the root can
 check a received row without the others.
 
-Proofs are made for blocks of leaves at once (an octopus multiproof): a block works out which nodes it can't
-derive from its own leaves, fetches those once, derives the shared nodes above its leaves, and cuts
-the result into the single proofs.
+Proofs are made for blocks of leaves at once (an octopus multiproof): a block works out which nodes
+it can't derive from its own leaves, fetches those once, derives the shared nodes above its leaves,
+and cuts the result into the single proofs.
 """
 
 from __future__ import annotations
@@ -76,8 +76,8 @@ def _grow(level: DataFrame) -> list[DataFrame]:
 def build_tree(rows: DataFrame, id_col: str, group_col: str, digest_col: str) -> HashTree:
     """The hash tree over ``rows``, one leaf per row; its other columns travel along in ``row``.
 
-    Groups are ordered by value and leaves by id, both with null first. Rows with equal ids are ordered by
-    their digest, so the root doesn't depend on how the table is stored.
+    Groups are ordered by value and leaves by id, both with null first. Rows with equal ids are
+    ordered by their digest, so the root doesn't depend on how the table is stored.
     """
     leaves = number_rows(
         rows.select(F.col(group_col).alias("group"), F.col(id_col).alias("id"),
@@ -173,8 +173,8 @@ def _expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def prove_rows(tree: HashTree, leaves: DataFrame | None = None) -> DataFrame:
     """The tree's row columns with ``group_root``, ``root`` and ``proof``.
 
-    ``leaves`` may be any part of ``tree.leaves``; all are proved by default. ``proof`` has one
-    step per level with the digests ``before`` and ``after`` the row's own node (see ``fold_proof``).
+    ``leaves`` may be any part of ``tree.leaves``; all are proved by default. ``proof`` has one step
+    per level with the digests ``before`` and ``after`` the row's own node (see ``fold_proof``).
     """
     leaves = tree.leaves if leaves is None else leaves
     blocks = settle(

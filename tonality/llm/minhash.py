@@ -10,9 +10,10 @@ MinHash values, at a cost of about n + t * ln(t) hashes for n elements and t coo
 **Banding.** Documents that agree in all coordinates of a band are candidates. At the given
 similarity a pair shares none of the bands with a probability of about 5e-8.
 
-**Exact comparison.** Only comparisons that can still join groups are made. First, each document is held
-against its smallest candidate, which joins up most families in linear work. Then, where the candidates
-around one document still belong to several groups, all but those of the largest group are compared with all.
+**Exact comparison.** Only comparisons that can still join groups are made. First, each document is
+held against its smallest candidate, which joins up most families in linear work. Then, where the
+candidates around one document still belong to several groups, all but those of the largest group
+are compared with all.
 """
 
 from __future__ import annotations
@@ -156,10 +157,11 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str =
                 text_col: str = "text") -> DataFrame:
     """Per row: id, ``n_shingles`` (size of its n-gram set) and ``component_id``.
 
-    Documents are linked from ``percent`` % Jaccard similarity of their sets of ``size``-word n-grams;
-    the component is the smallest id that a chain of links reaches. Words are runs of anything but
-    ASCII white space, with A-Z lower-cased. A text with fewer words than an n-gram is one n-gram.
-    Null texts and those without words have an empty set and no links. Ids must be unique.
+    Documents are linked from ``percent`` % Jaccard similarity of their sets of ``size``-word
+    n-grams; the component is the smallest id that a chain of links reaches. Words are runs of
+    anything but ASCII white space, with A-Z lower-cased. A text with fewer words than an n-gram is
+    one n-gram. Null texts and those without words have an empty set and no links. Ids must be
+    unique.
     """
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -38,7 +38,8 @@ GRID_POINTS = 1 << 20
 class Extensions:
     """How far an array of hashes agrees from two of its positions on.
 
-    The array must end with BLOCK values that occur nowhere else, so that no extension reaches its end.
+    The array must end with BLOCK values that occur nowhere else, so that no extension reaches its
+    end.
     """
 
     def __init__(self, symbols: np.ndarray):
@@ -175,12 +176,13 @@ def _collapse(chunk: Chunk, found: Words, runs: np.ndarray) -> pa.Array:
 
 
 def periodic_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per row: id, ``n_words``, ``runs`` (start word, length and period, by start) and ``collapsed``.
+    """Per row: id, ``n_words``, ``runs`` (start word, length and period, by start) and
+    ``collapsed``.
 
     Words are runs of anything but ASCII white space, numbered from 0. ``collapsed`` is the text
     with only the first period of every run, its words joined by one space. Null texts and those
-    without words have no runs and an empty ``collapsed``. Rows are judged alone, so repeated ids and rows
-    each give their own result.
+    without words have no runs and an empty ``collapsed``. Rows are judged alone, so repeated ids
+    and rows each give their own result.
     """
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
