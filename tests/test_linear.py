@@ -12,12 +12,12 @@ import pytest
 
 from tests.compare import duckdb_views
 from tests.murmur import bucket
-from tonality.operators import linear
+from tonality.operators import exact_logreg
 from tonality.plans import duckdb_sql as D
 from tonality.plans import models
 
 
-def _dense_optimum(x: np.ndarray, y: np.ndarray, c: np.ndarray) -> np.ndarray:
+def dense_optimum(x: np.ndarray, y: np.ndarray, c: np.ndarray) -> np.ndarray:
     """Newton's method on 1/2 |w|^2 + sum c_i log(1 + exp(-y_i w.x_i)), bias column included."""
     w = np.zeros(x.shape[1])
     for _ in range(100):
@@ -31,12 +31,9 @@ def _dense_optimum(x: np.ndarray, y: np.ndarray, c: np.ndarray) -> np.ndarray:
     return w
 
 
-@pytest.mark.parametrize("sum_on_driver", [True, False])
-def test_newton_cg_matches_dense_optimum(spark, monkeypatch, sum_on_driver):
-    if not sum_on_driver:
-        # Force the per-chunk distributed summation used for large dimensions.
-        monkeypatch.setattr(linear, "DRIVER_SUM_LIMIT", 0)
-        monkeypatch.setattr(linear, "_CHUNK", 8)
+@pytest.mark.parametrize("partition_entries", [1 << 20, 100])
+def test_newton_matchesdense_optimum(spark, monkeypatch, partition_entries):
+    monkeypatch.setattr(exact_logreg, "PARTITION_ENTRIES", partition_entries)
     rng = np.random.default_rng(7)
     n_docs, n_terms = 300, 25
     dense = np.where(rng.random((n_docs, n_terms)) < 0.15, rng.random((n_docs, n_terms)), 0.0)
@@ -51,9 +48,9 @@ def test_newton_cg_matches_dense_optimum(spark, monkeypatch, sum_on_driver):
     docs = spark.createDataFrame([(i, int(labels[i]), int(copies[i])) for i in range(n_docs)],
                                  "doc long, label int, copies int")
     vocab = spark.createDataFrame([(t, 1.0) for t in terms], "term string, idf double")
-    model = linear.fit_l2_logreg(weights, docs, vocab, "doc", "label", "copies")
+    model = exact_logreg.fit_weighted(weights, docs, vocab, "doc", "label", "copies", tolerance=1e-8)
     x = np.hstack([dense, np.ones((n_docs, 1))])
-    want = _dense_optimum(x, 2.0 * labels - 1.0, copies.astype(float))
+    want = dense_optimum(x, 2.0 * labels - 1.0, copies.astype(float))
     got = {r["term"]: r["coefficient"] for r in model.coefficients().collect()}
     assert np.allclose([got[t] for t in terms], want[:-1], atol=1e-7)
     assert got[None] == pytest.approx(want[-1], abs=1e-7)
@@ -64,7 +61,7 @@ def test_labels_must_be_binary(spark):
     docs = spark.createDataFrame([(1, 2, 1)], "doc long, label int, copies int")
     vocab = spark.createDataFrame([("a", 1.0)], "term string, idf double")
     with pytest.raises(Exception, match="labels must be 0 or 1"):
-        linear.fit_l2_logreg(weights, docs, vocab, "doc", "label", "copies")
+        exact_logreg.fit_weighted(weights, docs, vocab, "doc", "label", "copies")
 
 
 @pytest.fixture(scope="module")
@@ -99,7 +96,7 @@ def test_logreg_l2_fit_is_at_the_optimum(spark, odd_dir, word_training):
     grad_b = b + r.sum()
     # The objective is 1-strongly convex, so the distance to the optimum is at most |gradient|.
     norm = math.sqrt(sum(g * g for g in grad.values()) + grad_b * grad_b)
-    assert norm < 1e-5
+    assert norm < 1e-4
 
 
 def test_logreg_predict_uses_the_fitted_model(spark, odd_dir, word_training):

@@ -1,11 +1,12 @@
 """A text classifier over a pluggable vectoriser, with fit / predict / evaluate.
 
-The vectoriser learns its features on the training documents and reuses them, frozen, on new
-ones. Any object with ``fit(docs, id_col, text_col, copies) -> fitted`` works, where ``fitted`` has
-a ``vocabulary`` DataFrame (one row per feature, column ``term``) and
-``transform(docs, id_col, text_col) -> (id, term, weight)``. A vectoriser may also offer
-``fit_transform``, which fits and weights the training documents in one tokenising pass. The classifier on top is the exact L2
-logistic regression (C = 1, penalised intercept) of ``tonality.operators.linear``.
+The vectoriser learns its features on the training documents and reuses them, frozen, on new ones.
+Any object with ``fit(docs, id_col, text_col, copies) -> fitted`` works, where ``fitted`` has a
+``vocabulary`` DataFrame (one row per feature, column ``term``) and ``transform(docs, id_col,
+text_col) -> (id, term, weight)``. A vectoriser may also offer ``fit_transform``, which fits and
+weights the training documents in one tokenising pass. The classifier on top is the exact L2
+logistic regression (C = 1, penalised intercept) of ``tonality.operators.exact_logreg``, which
+trains on a bounded number of documents.
 
 Documents are rows with a unique id; training rows may carry a ``copies`` count for repeated
 documents. ``fit`` returns a model and leaves its inputs untouched.
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonality.functions.text import tokenize_words
-from tonality.operators import features, linear, metrics
+from tonality.operators import exact_logreg, features, metrics
 
 
 @dataclass
@@ -81,7 +82,7 @@ class TfidfVectorizer:
 @dataclass
 class TextClassifierModel:
     vectorizer: object
-    model: linear.LinearModel
+    model: exact_logreg.LinearModel
 
     def predict(self, docs: DataFrame, id_col: str = "review_id",
                 text_col: str = "text") -> DataFrame:
@@ -90,10 +91,9 @@ class TextClassifierModel:
         return self.model.score_weights(weights, docs, id_col)
 
     def unpersist(self) -> None:
-        """Release the cached vocabulary and coefficients."""
+        """Release the cached vocabulary."""
         if hasattr(self.vectorizer, "unpersist"):
             self.vectorizer.unpersist()
-        self.model.unpersist()
 
     @staticmethod
     def evaluate(df: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
@@ -104,20 +104,20 @@ class TextClassifierModel:
 class TextClassifier:
     """Vectoriser plus exact L2 logistic regression; binary labels 0 and 1."""
 
-    def __init__(self, vectorizer=None, c_reg: float = 1.0):
+    def __init__(self, vectorizer=None, max_docs: int = exact_logreg.MAX_TRAINING_DOCS):
         self.vectorizer = vectorizer or TfidfVectorizer()
-        self.c_reg = c_reg
+        self.max_docs = max_docs
 
     def fit(self, docs: DataFrame, id_col: str = "review_id", text_col: str = "text",
             label: str = "label", copies: str | None = None) -> TextClassifierModel:
+        docs = exact_logreg.training_sample(docs, id_col, self.max_docs)
         cached = None
         if hasattr(self.vectorizer, "fit_transform"):
             fitted, weights, cached = self.vectorizer.fit_transform(docs, id_col, text_col, copies)
         else:
             fitted = self.vectorizer.fit(docs, id_col, text_col, copies)
             weights = fitted.transform(docs, id_col, text_col)
-        model = linear.fit_l2_logreg(weights, docs, fitted.vocabulary, id_col, label, copies,
-                                     self.c_reg, n_docs=getattr(fitted, "n_docs", None))
+        model = exact_logreg.fit_weighted(weights, docs, fitted.vocabulary, id_col, label, copies)
         if cached is not None:
             cached.unpersist()
         return TextClassifierModel(fitted, model)

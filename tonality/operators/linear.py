@@ -1,60 +1,22 @@
-"""Logistic regression: MLlib for hashed features, a distributed Newton-CG for the exact L2 model.
+"""Logistic regression with MLlib on hashed TF-IDF features.
 
-Hashed model
-    MLlib ``HashingTF -> IDF -> LogisticRegression(maxIter=20, regParam=0.01)`` with standardisation:
-    mean log-loss plus ``0.01 / 2 * sum((s_j w_j)^2)`` and a free intercept. It may stop before
-    converging, so its coefficients depend on the solver.
-
-Exact L2 model
-    Minimises ``1/2 (|w|^2 + b^2) + C * sum_i ln(1 + exp(-y_i (w . x_i + b)))`` with ``y`` in {-1, +1}
-    and the intercept penalised like any weight. MLlib cannot express a penalised intercept
-    (it zeroes the coefficient of a constant column), so this is solved with truncated Newton and
-    preconditioned conjugate gradients (Lin, Weng and Keerthi, "Trust region Newton method for
-    large-scale logistic regression", JMLR 2008). Each gradient or Hessian-vector product is one
-    distributed pass over the cached design matrix: every partition computes its share with NumPy
-    on Arrow batches, partial vectors are cut into chunks and summed per chunk by a grouped
-    aggregation, and only coefficient-sized vectors reach the driver, as with MLlib's own solvers.
-    The objective is strongly convex (Hessian >= I), so ``|w - w*| <= |gradient|`` and the stopping
-    rule bounds the coefficient error directly.
+``HashingTF -> IDF -> LogisticRegression(maxIter=20, regParam=0.01)`` with standardisation: mean
+log-loss plus ``0.01 / 2 * sum((s_j w_j)^2)`` and a free intercept. It may stop before converging, so
+its coefficients depend on the solver. ``exact_logreg`` has a model that is solved to its optimum.
 """
 
 from __future__ import annotations
 
-import logging
-import math
-import time
-from collections.abc import Iterator
-from dataclasses import dataclass
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, HashingTF
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
-
-from tonality.operators.features import NUM_BUCKETS, hot_term_cut, join_on_term, term_counts
-from tonality.session import checkpoint_dir
 
-log = logging.getLogger(__name__)
+from tonality.operators.features import NUM_BUCKETS
 
-_CHUNK = 1 << 16
-# Target number of non-zero entries per partition of the design matrix (about 100 MB in memory).
-NNZ_PER_PARTITION = 1 << 23
-# Largest partitions x dimension product whose partial vectors are summed on the driver directly
-# (16M doubles, 128 MB in total); beyond it the sum is distributed by vector chunk.
-DRIVER_SUM_LIMIT = 1 << 24
-
-
-# ----------------------------------------------------------------------------------------------
-# Hashed TF-IDF with MLlib logistic regression
-# ----------------------------------------------------------------------------------------------
 
 def hashed_logreg_pipeline(tokens: str = "tokens", label: str = "label",
                            num_buckets: int = NUM_BUCKETS, max_iter: int = 20,
@@ -77,8 +39,10 @@ def fit_hashed_logreg(train: DataFrame, tokens: str = "tokens", label: str = "la
         F.coalesce(F.col(tokens), F.array().cast("array<string>")).alias(tokens),
         F.when(bad, F.raise_error(F.lit("labels must be 0.0 or 1.0"))).otherwise(
             F.col(label).cast("double")).alias(label),
-    )
-    return hashed_logreg_pipeline(tokens, label, num_buckets, max_iter, reg_param).fit(guarded)
+    ).persist(StorageLevel.MEMORY_AND_DISK)      # the stages read it once each
+    model = hashed_logreg_pipeline(tokens, label, num_buckets, max_iter, reg_param).fit(guarded)
+    guarded.unpersist()
+    return model
 
 
 def hashed_logreg_coefficients(spark: SparkSession, model: PipelineModel) -> DataFrame:
@@ -98,334 +62,3 @@ def apply_hashed_logreg(model: PipelineModel, docs: DataFrame, tokens: str = "to
     scored = model.transform(prepared)
     return scored.withColumn("probability", vector_to_array("probability")[1]).drop(
         "raw_features", "features", "rawPrediction")
-
-
-# ----------------------------------------------------------------------------------------------
-# Exact L2 logistic regression
-# ----------------------------------------------------------------------------------------------
-
-@dataclass
-class LinearModel:
-    """Coefficients per term (with the IDF used to weight it) and the intercept."""
-
-    terms: DataFrame          # term, coefficient, and the vocabulary's other columns (df, idf)
-    intercept: float
-    n_iterations: int
-    gradient_norm: float
-    hot_cut: float | None = None   # document frequency from which terms are joined by broadcast
-
-    def coefficients(self) -> DataFrame:
-        """``(term, coefficient)`` plus a null-term row for the intercept."""
-        spark = self.terms.sparkSession
-        icpt = spark.createDataFrame([(None, float(self.intercept))], "term string, coefficient double")
-        return self.terms.select("term", "coefficient").unionByName(icpt)
-
-    def score(self, docs: DataFrame, id_col: str, terms: str | Column) -> DataFrame:
-        """``(id, margin, probability, prediction)`` for every row of ``docs`` (unique ids).
-
-        Unseen terms are dropped before the L2 norm; a document with no known term has margin b.
-        ``margin = b + sum(raw * w) / ||raw||`` with ``raw = count x idf``.
-        """
-        counts = term_counts(docs, [id_col], terms)
-        sums = (
-            self._join(counts, ["idf", "coefficient"])
-            .withColumn("_raw", F.col("count") * F.col("idf"))
-            .groupBy(id_col)
-            .agg(F.sum(F.col("_raw") * F.col("_raw")).alias("_ss"),
-                 F.sum(F.col("_raw") * F.col("coefficient")).alias("_dot"))
-        )
-        margin = F.lit(self.intercept) + F.coalesce(F.col("_dot") / F.sqrt("_ss"), F.lit(0.0))
-        return self._finish(docs.select(id_col).join(sums, id_col, "left"), id_col, margin)
-
-    def score_weights(self, weights: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
-        """Score documents given their feature weights ``(id, term, weight)``; ``ids`` lists every
-        document to score, so documents without features get the intercept alone."""
-        sums = (
-            self._join(weights, ["coefficient"])
-            .groupBy(id_col).agg(F.sum(F.col("weight") * F.col("coefficient")).alias("_dot"))
-        )
-        margin = F.lit(self.intercept) + F.coalesce(F.col("_dot"), F.lit(0.0))
-        return self._finish(ids.select(id_col).join(sums, id_col, "left"), id_col, margin)
-
-    def unpersist(self) -> None:
-        """Release the cached coefficient table (results computed from it are unaffected)."""
-        self.terms.unpersist()
-
-    def _join(self, rows: DataFrame, cols: list[str]) -> DataFrame:
-        if self.hot_cut is None or "df" not in self.terms.columns:
-            return rows.join(self.terms.select("term", *cols), "term")
-        return join_on_term(rows, self.terms.select("term", "df", *cols), self.hot_cut).drop("df")
-
-    @staticmethod
-    def _finish(df: DataFrame, id_col: str, margin: Column) -> DataFrame:
-        return (
-            df.select(id_col, margin.alias("margin"))
-            .withColumn("probability", F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("margin"))))
-            .withColumn("prediction", (F.col("margin") > 0).cast("int"))
-        )
-
-
-def with_dense_index(df: DataFrame, out: str = "idx") -> DataFrame:
-    """Number the rows 0..n-1 without moving them to one partition.
-
-    ``df`` must be stable (checkpointed or written): row positions come from the partition index
-    and the position within the partition, offset by the sizes of earlier partitions.
-    """
-    mid = F.monotonically_increasing_id()
-    local = mid.bitwiseAND(F.lit((1 << 33) - 1))
-    sized = df.groupBy(F.spark_partition_id().alias("_p")).agg(F.count(F.lit(1)).alias("_n"))
-    counts = {int(r["_p"]): int(r["_n"]) for r in sized.collect()}
-    offsets, running = [], 0
-    for p in range(max(counts, default=-1) + 1):
-        offsets.append(running)
-        running += counts.get(p, 0)
-    if not offsets:
-        return df.withColumn(out, F.lit(None).cast("int"))
-    offset_arr = F.array(*[F.lit(o) for o in offsets])
-    return df.withColumn(
-        out, (F.element_at(offset_arr, F.spark_partition_id() + 1) + local).cast("int"))
-
-
-def _pass(design: DataFrame, mode: str, w: np.ndarray, p: np.ndarray | None,
-          c_reg: float) -> tuple[float, np.ndarray, np.ndarray | None]:
-    """One distributed pass: ('fg') loss, gradient sum and Hessian diagonal, or ('hv') X'DXp."""
-    sc = design.sparkSession.sparkContext
-    dim = int(w.shape[0])
-    chunk_size = _CHUNK
-    w_b = sc.broadcast(w)
-    p_b = sc.broadcast(p) if p is not None else None
-
-    # Self-contained (only NumPy and PyArrow): Python workers need not import this package.
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def sigmoid(x: np.ndarray) -> np.ndarray:
-            return 0.5 * (1.0 + np.tanh(0.5 * x))
-
-        wv = w_b.value
-        pv = p_b.value if p_b is not None else None
-        acc = np.zeros(dim)
-        diag = np.zeros(dim) if mode == "fg" else None
-        loss = 0.0
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            idx_arr = batch.column("idx")
-            rows = pc.list_parent_indices(idx_arr).to_numpy()
-            cols = idx_arr.flatten().to_numpy()
-            vals = batch.column("val").flatten().to_numpy()
-            y = batch.column("y").to_numpy()
-            c = batch.column("c").to_numpy().astype(np.float64)
-            m = batch.num_rows
-            yz = y * np.bincount(rows, weights=vals * wv[cols], minlength=m)
-            s = sigmoid(yz)
-            if mode == "fg":
-                loss += float(np.sum(c * np.logaddexp(0.0, -yz)))
-                coef = c * (s - 1.0) * y
-                acc += np.bincount(cols, weights=vals * coef[rows], minlength=dim)
-                d = c * s * (1.0 - s)
-                diag += np.bincount(cols, weights=vals * vals * d[rows], minlength=dim)
-            else:
-                d = c * s * (1.0 - s)
-                xp = np.bincount(rows, weights=vals * pv[cols], minlength=m)
-                acc += np.bincount(cols, weights=vals * (d * xp)[rows], minlength=dim)
-        chunks, kinds, parts = [], [], []
-        for kind, vec in ((0, acc), (1, diag)):
-            if vec is None:
-                continue
-            for start in range(0, dim, chunk_size):
-                kinds.append(kind)
-                chunks.append(start // chunk_size)
-                parts.append(vec[start:start + chunk_size])
-        kinds.append(2)
-        chunks.append(0)
-        parts.append(np.array([loss]))
-        # The list column is built straight from the NumPy buffers (no Python floats).
-        offsets = np.concatenate([[0], np.cumsum([len(x) for x in parts])]).astype(np.int32)
-        values = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(parts)))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(kinds, pa.int32()), pa.array(chunks, pa.int32()), values],
-            names=["kind", "chunk", "part"])
-
-    partial = design.mapInArrow(run, "kind int, chunk int, part array<double>")
-    n_parts = design.rdd.getNumPartitions()
-    if n_parts * dim <= DRIVER_SUM_LIMIT:
-        # Few partitions times a small dimension: the partial vectors are summed as they arrive.
-        summed = _sum_arrow(partial.toArrow(), "part")
-    else:
-        # Otherwise each chunk of the vector is summed by its own task before reaching the driver.
-        summed = _sum_arrow(
-            partial.withColumn("v", array_to_vector("part"))
-            .groupBy("kind", "chunk").agg(Summarizer.sum(F.col("v")).alias("s"))
-            .select("kind", "chunk", vector_to_array("s").alias("part"))
-            .toArrow(), "part")
-    w_b.destroy()
-    if p_b is not None:
-        p_b.destroy()
-    out = {0: np.zeros(dim), 1: np.zeros(dim)}
-    loss = 0.0
-    for row in summed:
-        vec = np.asarray(row["s"], dtype=np.float64)
-        if row["kind"] == 2:
-            loss = float(vec[0])
-        else:
-            start = row["chunk"] * _CHUNK
-            out[row["kind"]][start:start + len(vec)] = vec
-    return loss, out[0], (out[1] if mode == "fg" else None)
-
-
-def _sum_arrow(table: pa.Table, column: str) -> list[dict]:
-    """Sum the vectors of ``column`` per ``(kind, chunk)`` from an Arrow table, in NumPy."""
-    totals: dict[tuple[int, int], np.ndarray] = {}
-    kinds = table.column("kind").to_pylist()
-    chunks = table.column("chunk").to_pylist()
-    lists = table.column(column).combine_chunks()
-    offsets = lists.offsets.to_numpy()
-    values = lists.values.to_numpy(zero_copy_only=False)
-    for i, key in enumerate(zip(kinds, chunks)):
-        vec = values[offsets[i]:offsets[i + 1]]
-        totals[key] = totals[key] + vec if key in totals else vec.copy()
-    return [{"kind": k, "chunk": c, "s": v} for (k, c), v in totals.items()]
-
-
-def newton_cg(design: DataFrame, dim: int, c_reg: float = 1.0, tol: float = 1e-6,
-              max_newton: int = 100, max_cg: int = 500) -> tuple[np.ndarray, int, float]:
-    """Minimise the penalised log-loss over ``design`` rows ``(idx, val, y in ±1, c copies)``.
-
-    Stops when the gradient norm is at most ``tol``. The objective is 1-strongly convex, so the
-    returned coefficients are then within ``tol`` (Euclidean norm) of the exact optimum, whatever
-    the number of rows.
-    """
-    w = np.zeros(dim)
-    loss, gsum, diag = _pass(design, "fg", w, None, c_reg)
-    f = 0.5 * w @ w + c_reg * loss
-    g = w + c_reg * gsum
-    it = 0
-    for it in range(1, max_newton + 1):
-        gnorm = float(np.linalg.norm(g))
-        if gnorm <= tol:
-            it -= 1
-            break
-        precond = 1.0 / (1.0 + c_reg * diag)
-        # Preconditioned CG on H s = -g, truncated by a forcing term.
-        s = np.zeros(dim)
-        r = -g.copy()
-        z = precond * r
-        d = z.copy()
-        rz = r @ z
-        cg_tol = max(min(0.1, np.sqrt(gnorm)) * gnorm, 0.1 * tol)
-        n_cg = 0
-        for n_cg in range(1, max_cg + 1):
-            _, hv, _ = _pass(design, "hv", w, d, c_reg)
-            hd = d + c_reg * hv
-            curv = d @ hd
-            if curv <= 0:
-                break
-            alpha = rz / curv
-            s += alpha * d
-            r -= alpha * hd
-            if np.linalg.norm(r) <= cg_tol:
-                break
-            z = precond * r
-            rz_new = r @ z
-            d = z + (rz_new / rz) * d
-            rz = rz_new
-        # Backtracking line search; the accepted point's gradient starts the next iteration.
-        step, slope = 1.0, float(g @ s)
-        while True:
-            w_new = w + step * s
-            loss_new, gsum_new, diag_new = _pass(design, "fg", w_new, None, c_reg)
-            f_new = 0.5 * w_new @ w_new + c_reg * loss_new
-            if f_new <= f + 1e-4 * step * slope or step < 1e-10:
-                break
-            step *= 0.5
-        w, f, diag = w_new, f_new, diag_new
-        g = w + c_reg * gsum_new
-        log.info("newton iteration %d: %d CG steps, step %.3g, objective %.10g, |gradient| %.3g",
-                 it, n_cg, step, f, float(np.linalg.norm(g)))
-    return w, it, float(np.linalg.norm(g))
-
-
-def _design_partitions(spark: SparkSession, n_rows: int, nnz: int) -> int:
-    """Partitions for the cached design: by size, but at least one per core."""
-    by_size = math.ceil(nnz / NNZ_PER_PARTITION)
-    return max(1, min(max(by_size, spark.sparkContext.defaultParallelism), max(n_rows, 1)))
-
-
-def _attach_coefficients(indexed: DataFrame, coef: np.ndarray) -> DataFrame:
-    """Add ``coefficient`` = ``coef[idx]`` to every vocabulary row, in the tasks that hold them.
-
-    The vector is broadcast once; the vocabulary never travels to the driver.
-    """
-    coef_b = indexed.sparkSession.sparkContext.broadcast(coef)
-
-    def attach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values = coef_b.value
-        for batch in batches:
-            idx = batch.column("idx").to_numpy(zero_copy_only=False)
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(values[idx])],
-                names=[*batch.schema.names, "coefficient"])
-
-    schema = StructType([*indexed.schema.fields, StructField("coefficient", DoubleType())])
-    return indexed.mapInArrow(attach, schema).drop("idx")
-
-
-def fit_l2_logreg(weights: DataFrame, docs: DataFrame, vocabulary: DataFrame, id_col: str,
-                  label: str, copies: str | None = None, c_reg: float = 1.0,
-                  tol: float = 1e-6, n_docs: int | None = None) -> LinearModel:
-    """Fit the exact L2 model on long-form weights.
-
-    ``weights``: ``(id, term, weight)`` of the training documents; ``docs``: one row per training
-    document with ``id_col``, ``label`` (0 or 1) and optional ``copies``; ``vocabulary``: one row per
-    term (other columns, such as ``idf``, are kept with the coefficients). Documents without terms
-    still count, through the intercept. With ``n_docs`` and a ``df`` column in the vocabulary,
-    terms held by a large share of the documents are joined by broadcast (``join_on_term``).
-    """
-    spark = docs.sparkSession
-    checkpoint_dir(spark)
-    started = time.perf_counter()
-    vocab = vocabulary.checkpoint()
-    indexed = with_dense_index(vocab).persist(StorageLevel.MEMORY_AND_DISK)
-    dim = indexed.count() + 1
-    log.info("vocabulary indexed: %d terms, %.1f s", dim - 1, time.perf_counter() - started)
-    bias = dim - 1
-    cut = hot_term_cut(indexed, n_docs) if n_docs and "df" in indexed.columns else None
-    index_cols = ["term", "df", "idx"] if cut is not None else ["term", "idx"]
-    rows = (
-        join_on_term(weights, indexed.select(*index_cols), cut)
-        .groupBy(id_col)
-        .agg(F.collect_list(F.struct("idx", "weight")).alias("_e"))
-    )
-    bad = F.col(label).isNull() | ~F.col(label).isin(0, 1)
-    labelled = docs.select(
-        id_col,
-        F.when(bad, F.raise_error(F.lit("labels must be 0 or 1"))).otherwise(
-            F.col(label) * 2 - 1).cast("double").alias("y"),
-        (F.col(copies) if copies else F.lit(1)).cast("double").alias("c"),
-    )
-    assembled = (
-        labelled.join(rows, id_col, "left")
-        .select(
-            F.concat(F.coalesce(F.col("_e.idx"), F.array().cast("array<int>")),
-                     F.array(F.lit(bias))).alias("idx"),
-            F.concat(F.coalesce(F.col("_e.weight"), F.array().cast("array<double>")),
-                     F.array(F.lit(1.0))).alias("val"),
-            "y", "c",
-        )
-    )
-    # The design is written once to the checkpoint folder: every pass reads it, and a lost
-    # executor re-reads the file instead of recomputing the join. Its size then sets the number of
-    # partitions of the cached copy the passes use.
-    stored = assembled.checkpoint()
-    sizes = stored.agg(F.count(F.lit(1)).alias("n"), F.sum(F.size("idx")).alias("nnz")).first()
-    parts = _design_partitions(spark, int(sizes["n"]), int(sizes["nnz"] or 0))
-    design = stored.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
-    design.count()
-    log.info("design stored: %d rows, %d non-zeros, %d partitions, %.1f s", sizes["n"],
-             sizes["nnz"] or 0, parts, time.perf_counter() - started)
-    w, iterations, gnorm = newton_cg(design, dim, c_reg, tol)
-    log.info("solved: %d Newton iterations, %.1f s", iterations, time.perf_counter() - started)
-    design.unpersist()
-    # Written to the checkpoint folder like the design: no cache is held by scoring jobs.
-    terms = _attach_coefficients(indexed, w[:-1]).checkpoint()
-    indexed.unpersist()
-    return LinearModel(terms, float(w[-1]), iterations, gnorm, cut)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tonality.functions import text as T
-from tonality.operators import bayes, features, linear
+from tonality.operators import bayes, exact_logreg, linear
 from tonality.plans import duckdb_sql as D
 from tonality.plans.inputs import (
     binary_floor_rows,
@@ -142,22 +142,10 @@ def hashed_logreg_score_incoming(spark: SparkSession, root: str) -> DataFrame:
                          F.col("prediction").cast("int").alias("prediction"))
 
 
-def word_l2_logreg(spark: SparkSession, root: str) -> linear.LinearModel:
+def word_l2_logreg(spark: SparkSession, root: str) -> exact_logreg.LinearModel:
     """Exact L2 logistic regression (C = 1, penalised intercept) on word TF-IDF."""
     docs = documents(binary_floor_rows(reviews(spark, root)))
-    return fit_word_l2_logreg(docs)
-
-
-def fit_word_l2_logreg(docs: DataFrame, c_reg: float = 1.0) -> linear.LinearModel:
-    """Fit on ``review_id, text, label, copies`` rows: vocabulary, weights, then Newton-CG."""
-    vocab, n = features.fit_vocabulary(docs, word_terms(), copies="copies")
-    vocab = vocab.persist()
-    counts = features.term_counts(docs, ["review_id"], word_terms())
-    weights = features.normalised_weights(counts, vocab, ["review_id"], n_docs=n)
-    model = linear.fit_l2_logreg(weights, docs, vocab, "review_id", "label", "copies", c_reg,
-                                 n_docs=n)
-    vocab.unpersist()
-    return model
+    return exact_logreg.fit_word_models(docs, "review_id", word_terms(), "label", [F.col("copies")])
 
 
 def logreg_l2_fit(spark: SparkSession, root: str) -> DataFrame:
@@ -167,7 +155,7 @@ def logreg_l2_fit(spark: SparkSession, root: str) -> DataFrame:
 def logreg_predict(spark: SparkSession, root: str) -> DataFrame:
     model = word_l2_logreg(spark, root)
     docs = distinct_incoming(incoming(spark, root))
-    return model.score(docs, "incoming_id", word_terms())
+    return model.score(docs, "incoming_id", word_terms()).drop("n_terms", "n_known")
 
 
 # ----------------------------------------------------------------------------------------------
