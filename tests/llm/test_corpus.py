@@ -10,12 +10,15 @@ import hashlib
 import os
 import random
 import re
+from collections import Counter
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from tonality.llm import repeated_keys as repeated
 from tonality.llm.bytetext import chunks
 from tonality.llm.components import connected_components
 from tonality.llm.decontaminate import drop_contaminated, find_contamination, load_items
@@ -24,7 +27,7 @@ from tonality.llm.jaccard_join import Similarity, drop_similar, similar_groups
 from tonality.llm.licenses import scan_licenses
 from tonality.llm.mixing import mix_documents
 from tonality.llm.repeats import first_owners, remove_spans, repeated_spans
-from tonality.llm.shards import hilbert_position, hilbert_shards
+from tonality.llm.shards import first_rank, hilbert_position, hilbert_shards
 from tonality.llm.token_files import TextEncoder, read_token_files, write_token_files
 from tonality.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
 from tonality.llm.url_filter import GlobAutomaton, UrlRule, judge_urls
@@ -167,7 +170,7 @@ def test_token_files_round_trip(docs, rows, tmp_path):
 def test_words_encode_like_whole_texts():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     odd = ["It's DON'T a.b., x... é. É, ΟΔΟΣ İs <|endoftext|> áb ́x\ttab\x0bq y　z \x85 1,0.5", "., ,.", ""]
-    odd = pa.array([*odd, " é. ", "\x0b\x0c", "..", "a.. 9, \u0660. \xa0."], pa.large_string())
+    odd = pa.array([*odd, "a <|ENDOFTEXT|> b", "x<|endofText|>y", " é. ", "\x0b\x0c", "..", "a.. 9, \u0660. \xa0."], pa.large_string())
     assert TextEncoder(path, by_word=True)(odd) == TextEncoder(path, by_word=False)(odd)
 
 
@@ -213,6 +216,28 @@ def test_shards_are_even_and_gapless(docs, rows):
     assert max(map(len, slots.values())) - min(map(len, slots.values())) <= 1
 
 
+def test_shards_of_many_rows(spark):
+    rank = spark.range(39, 40).select(F.col("id").cast("int").alias("shard")).select(
+        first_rank("shard", 60_000_000_000, 40))
+    assert rank.first()[0] == 58_500_000_000
+
+
+def test_repeated_keys(spark, monkeypatch):
+    monkeypatch.setattr(repeated, "BLOCK_KEYS", 50)
+    monkeypatch.setattr(repeated, "OWNER_KEYS", 200)
+    rng = np.random.default_rng(5)
+    keys = rng.integers(-1 << 63, 1 << 63, 2000)
+    rows = [(i, [int(k) for k in {*rng.choice(keys, int(rng.integers(2, 30)))}] if i % 9 else [])
+            for i in range(120)]
+    table = spark.createDataFrame([*rows, (999, None)], "id long, keys array<long>").repartition(3)
+    got = {tuple(r) for r in repeated.repeated_keys(table, 2000).collect()}
+    times = Counter(k for _, own in rows for k in own)
+    bits = (2000).bit_length() + repeated.SPARE_BITS
+    assert got == {(i, (k % (1 << 64) >> 64 - bits << 6) | k & 63)
+                   for i, own in rows for k in own if times[k] > 1}
+    assert repeated.repeated_keys(table.limit(0), 0).count() == 0
+
+
 @pytest.mark.parametrize("kind", [Similarity(3, 90), Similarity(5, 80), Similarity(1, 60)])
 def test_similar_groups_against_all_pairs(docs, rows, kind):
     def grams(text):

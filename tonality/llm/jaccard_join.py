@@ -36,6 +36,7 @@ from tonality.llm.bytetext import (
 )
 from tonality.llm.common import rows_with_ids, settle
 from tonality.llm.components import connected_components, local_components
+from tonality.llm.repeated_keys import repeated_keys
 
 # Parts beyond the needed number, so that a shared part is empty only in very sparse sets.
 SPARE_PARTS = 2
@@ -228,15 +229,21 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity(), id_co
     """
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, names, parts = [], [], []
+            sizes, names = [], []
             for grams in _gram_sets(batch.column(1), similarity.size):
                 sizes.append(len(grams))
                 names.append(int((mix(grams ^ np.uint64(1 << 63)).sum(dtype=np.uint64)
                                   ).astype(np.int64)) if len(grams) else None)
-                parts.append(similarity.parts(grams).astype(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(names, pa.int64()),
-                 pa.array(parts, pa.list_(pa.int64()))], ["id", "n", "name", "parts"])
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(names, pa.int64())],
+                ["id", "n", "name"])
+
+    def part_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = [np.unique(similarity.parts(grams)).astype(np.int64)
+                    for grams in _gram_sets(batch.column(1), similarity.size)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(keys, pa.list_(pa.int64()))], ["id", "keys"])
 
     def gram_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -246,10 +253,12 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity(), id_co
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = texts.schema[0].dataType.simpleString()
-    profiles = settle(texts.mapInArrow(profile, f"id {kind}, n long, name long, parts array<long>"))
+    profiles = settle(texts.mapInArrow(profile, f"id {kind}, n long, name long"))
     # Equal sets go through the join as one document.
     first = settle(profiles.where("n > 0").groupBy("name", "n").agg(F.min("id").alias("id")))
-    cells = rows_with_ids(profiles, first, "id").select("id", F.explode("parts").alias("part"))
+    keys = rows_with_ids(texts, first, "id").mapInArrow(part_keys, f"id {kind}, keys array<long>")
+    cells = repeated_keys(keys, first.agg(F.sum("n")).first()[0] or 0).select(
+        "id", F.col("key").alias("part"))
     pivots = cells.groupBy("part").agg(F.min("id").alias("pivot"), F.max("id").alias("last"),
                                         F.count("*").alias("sets"))
     size_class = F.col("part").bitwiseAND(63)

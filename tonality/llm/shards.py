@@ -84,9 +84,14 @@ def hilbert_shards(df: DataFrame, dims: Sequence[str], shards: int, id_col: str
     rank = F.col("_before") + F.col("_row")
     ranked = placed.join(F.broadcast(parts), "_part").select(id_col, *ties, rank.alias("_rank"))
     shard = F.expr(f"_rank * {shards} div {max(total, 1)}")
-    first = F.expr(f"(shard * {total} + {shards - 1}) div {shards}")
     return (ranked.withColumn("shard", shard.cast("int"))
-            .select(id_col, *ties, "shard", (F.col("_rank") - first).alias("slot")))
+            .select(id_col, *ties, "shard",
+                    (F.col("_rank") - first_rank("shard", total, shards)).alias("slot")))
+
+
+def first_rank(shard: str, total: int, shards: int) -> Column:
+    """The first of ``total`` ranks in a shard."""
+    return F.expr(f"(bigint({shard}) * {total} + {shards - 1}) div {shards}")
 
 
 def write_shards(df: DataFrame, placed: DataFrame, path: str, id_col: str = "doc_id") -> None:

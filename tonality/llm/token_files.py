@@ -49,6 +49,8 @@ class TextEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"      # Spark runs one task per core
         self._tokenizer, self._by_word = Tokenizer.from_file(path), by_word
         self._known: dict[str, bytes] = {}
+        self._special = [token.content.lower() for token in
+                         self._tokenizer.get_added_tokens_decoder().values()]
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -79,7 +81,16 @@ class TextEncoder:
         """The ids of each text of an array that starts at its buffers' start and has no nulls."""
         if not self._by_word:
             return self._encode(texts.to_pylist())
-        split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+        lower = pc.ascii_lower(texts)
+        out = self._encode_by_word(lower)
+        # Special tokens are case-sensitive, so texts that hold one in any case are encoded whole.
+        for token in self._special:
+            for i in np.flatnonzero(pc.match_substring(lower, token)).tolist():
+                (out[i],) = self._encode([texts[i].as_py()])
+        return out
+
+    def _encode_by_word(self, texts: pa.Array) -> list[bytes]:
+        split = pc.ascii_split_whitespace(texts)
         coded = split.flatten().dictionary_encode()
         distinct = coded.dictionary.to_pylist()
         if len(self._known) > REMEMBERED_WORDS:
