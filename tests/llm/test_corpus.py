@@ -18,6 +18,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tonality.llm import decontaminate
 from tonality.llm import repeated_keys as repeated
 from tonality.llm.bytetext import chunks
 from tonality.llm.components import connected_components
@@ -25,7 +26,7 @@ from tonality.llm.decontaminate import drop_contaminated, find_contamination, lo
 from tonality.llm.exact_dedup import exact_duplicates, golomb_decode, golomb_encode
 from tonality.llm.jaccard_join import Similarity, drop_similar, similar_groups
 from tonality.llm.licenses import scan_licenses
-from tonality.llm.mixing import mix_documents
+from tonality.llm.mixing import domain_shares, mix_documents
 from tonality.llm.repeats import first_owners, remove_spans, repeated_spans
 from tonality.llm.shards import first_rank, hilbert_position, hilbert_shards
 from tonality.llm.token_files import TextEncoder, read_token_files, write_token_files
@@ -120,7 +121,16 @@ def test_license_phrases_and_notices(spark):
         (11, 1, 5, 5), (7, 0, None, None), (7, 1, 1, 1),
         (7, 2, 2, 5)]
     assert got[0].labels == ["mit"] and got[4].labels == ["apache"] and got[6].labels == ["gpl"]
-    assert "cc-by-nc" in got[5].labels and got[5].base_labels == [] and got[5].score == 1.0
+    assert got[5].labels == ["cc-by-nc"] and got[5].base_labels == [] and got[5].score == 1.0
+
+
+def test_the_fuller_notice_counts(spark):
+    texts = {"Licensed under CC BY-SA 4.0": ["cc-by-sa"], "licensed under\nCC BY-NC\n4.0 x": ["cc-by-nc"],
+             "Licensed under CC BY 4.0": ["cc-by"], "a\nLicensed under\nCC BY 4.0": ["cc-by"],
+             "Licensed under CC BY 4.0\n" + "x " * 30 + "\nLicensed under CC BY-NC 4.0": ["cc-by", "cc-by-nc"],
+             "Licensed under CC BY-SA 4.0 " * 20_000: ["cc-by-sa"]}
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.labels for r in scan_licenses(df).orderBy("doc_id").collect()] == list(texts.values())
 
 
 def test_notices_wrapped_over_lines(spark):
@@ -189,6 +199,16 @@ def test_repeated_strings_against_brute_force(docs, rows):
         assert (bytes(got[i].kept), got[i].n_removed) == (kept, gone.sum()), i
 
 
+def test_an_id_with_two_texts(spark):
+    line = "a passage that is longer than fifty bytes, and then some more"
+    df = spark.createDataFrame([(1, line), (2, line), (2, "short"), (3, f"x {line} y {line}")],
+                               "doc_id long, text string")
+    spans = repeated_spans(df)
+    assert {r.doc_id for r in spans.collect()} == {2, 3}
+    got = remove_spans(df.where("doc_id <> 2"), spans).orderBy("doc_id").collect()
+    assert [(r.n_spans, bytes(r.kept)) for r in got] == [(0, line.encode()), (2, b"x  y ")]
+
+
 def test_smallest_owner_of_every_string():
     rnd = random.Random(3)
     for length in (3, 5, 9):
@@ -297,11 +317,13 @@ def test_components_of_a_long_path(spark):
     assert got == {**dict.fromkeys(range(41), 0), 80: 80, 90: 80}
 
 
-def test_benchmark_passages_against_brute_force(spark, docs, rows):
+@pytest.mark.parametrize("block_bytes", [1 << 25, 100])
+def test_benchmark_passages_against_brute_force(spark, monkeypatch, docs, rows, block_bytes):
+    monkeypatch.setattr(decontaminate, "ITEM_BLOCK_BYTES", block_bytes)
     words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", _lower(t))
     long = [i for i, t in rows.items() if len(words(t)) > 30]
     items = {1: rows[long[0]], 2: " ".join(words(rows[long[1]])[4:10]).upper(), 10: "no such words",
-             3: None, 4: "", 5: rows[long[0]]}
+             3: None, 4: "", 5: rows[long[0]], None: rows[long[0]], **dict.fromkeys(range(20, 30), rows[long[2]])}
     table = spark.createDataFrame(list(items.items()), "item_id long, text string")
     windows = load_items(docs, table)
     got = _by_id(find_contamination(docs, windows))
@@ -314,8 +336,9 @@ def test_benchmark_passages_against_brute_force(spark, docs, rows):
             for k in range(len(own) - size + 1):
                 if tuple(own[k:k + size]) in cuts:
                     hit.update(range(k, k + size))
-                    found.add(str(item))
-        assert (got[i].n_words, got[i].n_hit, got[i]["items"]) == (len(own), len(hit), sorted(found))
+                    found.add(item and str(item))
+        assert (got[i].n_words, got[i].n_hit, got[i]["items"]) == (
+            len(own), len(hit), sorted(found, key=lambda v: (v is not None, v)))
     clean = {r.doc_id for r in drop_contaminated(docs, windows).collect()}
     assert clean == {i for i in rows if not got[i].n_hit}
 
@@ -333,6 +356,16 @@ def test_mixture_meets_its_targets(spark):
         assert min(r.rate for r in got) >= least and min(r.copies for r in got) >= least
 
 
+def test_a_rare_domain_is_not_repeated_without_end(spark):
+    rows = [(i, " ".join(WORDS[:12] if i else WORDS[12:]), "en" if i else "fr") for i in range(300)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    targets = {"en": 0.5, "fr": 0.5}
+    mixed = mix_documents(df, df, "lang", targets, least=1.0, most=5.0)
+    assert mixed.agg(F.max("copies")).first()[0] == 5
+    shares = {r.domain: r.share for r in domain_shares(mixed, targets).collect()}
+    assert shares["fr"] < 0.1 and abs(sum(shares.values()) - 1) < 1e-9
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Made-up insults, mixed into made-up words.
     rnd, insults = random.Random(8), ["grumblewit", "sloppox", "dunderfig"]

@@ -102,7 +102,7 @@ def notice_blocks(df: DataFrame, read: DataFrame, templates: list[tuple[str, str
     ``read`` is the settled result of ``read_documents`` with ``template_tokens(templates)``.
     Columns: id, ``line`` (from 0, null for a stretch), ``label``, ``share`` (of the template's
     words) and ``block`` (the line, or the stretch's words in lower case). A block that meets
-    several templates gives a row for each, and a notice can be found as a line and as a stretch.
+    several templates gives a row for each, but for those whose words another one includes. A notice can be found as a line and as a stretch.
     """
     spark = df.sparkSession
     # At most one row per word of the templates.
@@ -111,18 +111,26 @@ def notice_blocks(df: DataFrame, read: DataFrame, templates: list[tuple[str, str
     order = sorted(template_tokens(templates), key=lambda t: (frequency.get(t, 0), t))
     rank = {t: i for i, t in enumerate(order)}
     prefixes, reach = [], 1
+    # The notices whose words include all those of another, such as a license with more conditions.
+    sets = [{*template_tokens([t])} for t in templates]
     for label, notice in templates:
+        own = {*template_tokens([(label, notice)])}
+        fuller = [(sorted(s), ceil(containment * len(s) - 1e-9)) for s in sets if s > own]
         tokens = template_tokens([(label, notice)])
         ranks = sorted({rank[t] for t in tokens})
         need = ceil(containment * len(ranks) - 1e-9)
         length = ceil(len(_notice_words(notice)) / containment)
         reach = max(reach, length)
-        prefixes += [(order[r], label, ranks, place, need, tokens, length)
+        prefixes += [(order[r], label, ranks, place, need, tokens, length, fuller)
                      for place, r in enumerate(ranks[:len(ranks) - need + 1])]
     rare = _strings(sorted({p[0] for p in prefixes}))
     prefix = F.broadcast(spark.createDataFrame(
         prefixes, "token string, label string, ranks array<int>, place int, need int, "
-                  "notice array<string>, length int"))
+                  "notice array<string>, length int, "
+                  "fuller array<struct<words:array<string>,need:int>>"))
+    # A block that meets a fuller notice too is that notice.
+    plain = lambda words: ~F.exists("fuller", lambda other: F.size(
+        F.array_intersect(words, other["words"])) >= other["need"])
     rank_of = F.create_map(*[F.lit(x) for item in rank.items() for x in item])
     known = F.array_sort(F.array_compact(
         F.transform("words", lambda token: F.element_at(rank_of, token))))
@@ -143,7 +151,7 @@ def notice_blocks(df: DataFrame, read: DataFrame, templates: list[tuple[str, str
         .where(F.get(F.array_intersect("ranks", "known"), F.lit(0)) == F.get("ranks", "place"))
         .where(F.least(after_in_notice, after_in_block) >= F.col("need"))
         .withColumn("common", F.size(F.array_intersect("known", "ranks")))
-        .where(F.col("common") >= F.col("need"))
+        .where((F.col("common") >= F.col("need")) & plain(F.col("words")))
         .select(id_col, "line", "label", (F.col("common") / F.size("ranks")).alias("share"),
                 "block"))
 
@@ -162,7 +170,7 @@ def notice_blocks(df: DataFrame, read: DataFrame, templates: list[tuple[str, str
         .where(shared("near") >= F.col("need"))
         .withColumn("best", F.array_max(F.transform(starts, lambda start: F.struct(
             shared(stretch(start)).alias("common"), start.alias("start")))))
-        .where(F.col("best.common") >= F.col("need"))
+        .where((F.col("best.common") >= F.col("need")) & plain(stretch(F.col("best.start"))))
         .select(id_col, F.lit(None).cast("int").alias("line"), "label",
                 (F.col("best.common") / F.size("notice")).alias("share"),
                 F.array_join(stretch(F.col("best.start")), " ").alias("block")))

@@ -9,6 +9,7 @@ number per domain comes back.
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 from math import log
 from operator import add
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 
 from tonality.llm.common import settle
 
+logger = logging.getLogger(__name__)
+
 BUCKETS = 1 << 15
 # The words of a text depend on each other: their evidence counts as that of this many at most.
 EVIDENCE_WORDS = 3
@@ -26,6 +29,8 @@ TOLERANCE, MAX_STEPS = 1e-4, 60
 # How much a mixture with a least rate exceeds the smallest size that could meet the targets. At that
 # size, documents between two domains leave no rates that do.
 ROOM = 1.01
+# How often a document is used at most: beyond some repeats, a model learns little from more.
+MOST = 16.0
 
 
 def _buckets(df: DataFrame, text_col: str, *keep: str) -> DataFrame:
@@ -77,23 +82,27 @@ def domain_posteriors(docs: DataFrame, model: tuple[DataFrame, list[float]],
                 "_raised", F.lit(0.0), lambda a, b: a + b)).alias("posterior")))
 
 
-def _rate(steps: list[list[float]], least: float) -> Column:
-    """The rate after all gradient steps so far, each projected onto rates of ``least`` or more."""
+def _rate(steps: list[list[float]], least: float, most: float) -> Column:
+    """The rate after all gradient steps so far, each projected onto ``least`` to ``most``."""
     if not steps:
         return F.lit(max(1.0, least))
     terms = lambda step: reduce(add, [F.get("posterior", F.lit(k)) * F.get(step, F.lit(k))
                                       for k in range(len(steps[0]))])
     history = F.array(*[F.array(*map(F.lit, step)) for step in steps])
     return F.aggregate(history, F.lit(max(1.0, least)),
-                       lambda rate, step: F.greatest(F.lit(float(least)), rate - terms(step)))
+                       lambda rate, step: F.least(F.lit(float(most)), F.greatest(
+                           F.lit(float(least)), rate - terms(step))))
 
 
-def fit_rates(members: DataFrame, targets: list[float], least: float = 0.0) -> DataFrame:
+def fit_rates(members: DataFrame, targets: list[float], least: float = 0.0,
+              most: float = MOST) -> DataFrame:
     """Add ``rate`` to the settled result of ``domain_posteriors``.
 
     Minimises the squared errors of the domains' expected tokens, relative to their present size,
-    over rates of at least ``least``. The mixture is as large as the input, or just large enough
-    (see ``ROOM``) that ``least`` doesn't stand against the targets. Domains without expected tokens are left out.
+    over rates from ``least`` to ``most``. The mixture is as large as the input, or just large
+    enough (see ``ROOM``) that ``least`` doesn't stand against the targets. Domains without expected
+    tokens are left out. Targets that the limits keep out of reach are missed by as little as
+    MAX_STEPS steps allow, and logged; ``domain_shares`` lists them all.
     """
     words = lambda k, rate: F.sum(F.col("n_words") * F.get("posterior", F.lit(k)) * rate)
     expected = lambda rate: [x or 0.0 for x in members.agg(
@@ -104,25 +113,40 @@ def fit_rates(members: DataFrame, targets: list[float], least: float = 0.0) -> D
     if least:
         size = max([size, *(ROOM * least * n / g for n, g in zip(now, goal, strict=True) if g)])
     steps: list[list[float]] = []
-    got = expected(_rate(steps, least)) if least > 1 else now
+    got = expected(_rate(steps, least, most)) if least > 1 else now
     while len(steps) < MAX_STEPS:
         error = [(x - g * size) / n if n else 0.0 for x, g, n in zip(got, goal, now, strict=True)]
         if max(map(abs, error), default=0) < TOLERANCE:
             break
         steps.append(error)
-        got = expected(_rate(steps, least))
-    return members.withColumn("rate", _rate(steps, least))
+        got = expected(_rate(steps, least, most))
+    else:
+        logger.warning("expected tokens per domain are %s, targets are %s",
+                       [round(x) for x in got], [round(g * size) for g in goal])
+    return members.withColumn("rate", _rate(steps, least, most))
+
+
+def domain_shares(mixed: DataFrame, targets: dict[str, float]) -> DataFrame:
+    """``domain``, ``target`` and ``share``: what each domain has of the mixture's expected tokens."""
+    tokens = [F.sum(F.col("n_words") * F.col("rate") * F.get("posterior", F.lit(k)))
+              for k in range(len(targets))]
+    shares = F.array(*[F.try_divide(t, reduce(add, tokens)) for t in tokens])
+    names, goals = (F.array(*map(F.lit, x)) for x in (targets, targets.values()))
+    return mixed.agg(shares.alias("share")).select(F.inline(F.arrays_zip(
+        names.alias("domain"), goals.alias("target"), "share")))
 
 
 def mix_documents(docs: DataFrame, labelled: DataFrame, domain_col: str, targets: dict[str, float],
-                  least: float = 0.0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                  least: float = 0.0, most: float = MOST, id_col: str = "doc_id",
+                  text_col: str = "text") -> DataFrame:
     """Per distinct id: ``n_words``, ``posterior``, ``rate`` and ``copies``.
 
     ``copies`` is the rate rounded up or down by a fixed hash of the id, so that copies add up to
-    the rates. With ``least`` 1 or more, every document is used at least once.
+    the rates. With ``least`` 1 or more, every document is used at least once; none is used more
+    than ``most`` times.
     """
     model = fit_domains(labelled, list(targets), domain_col, text_col)
     members = settle(domain_posteriors(docs, model, id_col, text_col))
     chance = F.pmod(F.xxhash64(F.lit("copies"), F.col(id_col)), F.lit(1 << 20)) / (1 << 20)
-    return (fit_rates(members, list(targets.values()), least)
+    return (fit_rates(members, list(targets.values()), least, most)
             .withColumn("copies", F.floor(F.col("rate") + chance).cast("int")))

@@ -153,6 +153,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
                     groups = groups.values.to_numpy(zero_copy_only=False)
                     order = np.argsort(marks)
                     text = chunk.data[chunk.offsets[i]:chunk.offsets[i + 1]]
+                    if len(text) < length:
+                        continue
                     found = (_landmarks(text, length) >> dropped).view(np.int64)
                     runs = _runs(found)
                     place = np.searchsorted(marks[order], found[runs[:-1]])

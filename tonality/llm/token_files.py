@@ -28,6 +28,8 @@ from tonality.llm.common import settle
 
 IDS_MAGIC, TABLE_MAGIC, FOOTER_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
+# Stands for a document without an id, which comes first in order.
+NO_ID = -1 << 63
 # Words whose ids a task remembers before it starts afresh.
 REMEMBERED_WORDS = 1_200_000
 # Text that is encoded at once: the more, the more often its words repeat.
@@ -176,7 +178,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
     ``folder`` is a URI that all executors reach. Returns the list of files, already written:
     ``part`` (their order), ``path``, ``docs``, ``tokens`` and ``start`` (ids in earlier files).
     A repeated task writes a new file, and only listed files count. Null texts count as empty;
-    rows with equal ids are all written. The ids must be integers.
+    rows with equal ids are all written. The ids must be integers; null ones come first.
     """
     end = np.array([end_id], "<u4").tobytes()
 
@@ -194,7 +196,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
             for chunk in chunks(batch.column(1), ENCODED_BYTES):
                 doc_ids = batch.column(0).slice(chunk.first, len(chunk)).to_pylist()
                 for doc_id, ids in zip(doc_ids, encode(chunk.strings()), strict=True):
-                    writer.add(doc_id, ids + end)
+                    writer.add(NO_ID if doc_id is None else doc_id, ids + end)
         if writer is not None:
             count = writer.close()
             stream.close()
@@ -222,8 +224,9 @@ def read_token_files(files: DataFrame, id_col: str = "doc_id") -> DataFrame:
                     starts = row["start"] + np.cumsum(sizes) - sizes
                     for lo in range(0, len(sizes), 256):
                         rows = range(lo, min(lo + 256, len(sizes)))
+                        ids = file.doc_ids[lo:lo + 256]
                         yield pa.RecordBatch.from_arrays(
-                            [pa.array(file.doc_ids[lo:lo + 256]), pa.array(starts[lo:lo + 256]),
+                            [pa.array(ids, mask=ids == NO_ID), pa.array(starts[lo:lo + 256]),
                              pa.array([file.read(i) for i in rows], pa.binary())],
                             [id_col, "start", "ids"])
 
