@@ -250,12 +250,13 @@ def test_repeated_keys(spark, monkeypatch):
     rows = [(i, [int(k) for k in {*rng.choice(keys, int(rng.integers(2, 30)))}] if i % 9 else [])
             for i in range(120)]
     table = spark.createDataFrame([*rows, (999, None)], "id long, keys array<long>").repartition(3)
-    got = {tuple(r) for r in repeated.repeated_keys(table, 2000).collect()}
+    keys_of = lambda column: (np.array(own or [], np.int64).view(np.uint64) for own in column.to_pylist())
+    got = {tuple(r) for r in repeated.repeated_keys(table, keys_of, 2000).collect()}
     times = Counter(k for _, own in rows for k in own)
     bits = (2000).bit_length() + repeated.SPARE_BITS
     assert got == {(i, (k % (1 << 64) >> 64 - bits << 6) | k & 63)
                    for i, own in rows for k in own if times[k] > 1}
-    assert repeated.repeated_keys(table.limit(0), 0).count() == 0
+    assert repeated.repeated_keys(table.limit(0), keys_of, 0).count() == 0
 
 
 @pytest.mark.parametrize("kind", [Similarity(3, 90), Similarity(5, 80), Similarity(1, 60)])

@@ -238,12 +238,8 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity(), id_co
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(names, pa.int64())],
                 ["id", "n", "name"])
 
-    def part_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = [np.unique(similarity.parts(grams)).astype(np.int64)
-                    for grams in _gram_sets(batch.column(1), similarity.size)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(keys, pa.list_(pa.int64()))], ["id", "keys"])
+    def part_keys(column: pa.Array) -> Iterator[np.ndarray]:
+        return (np.unique(similarity.parts(grams)) for grams in _gram_sets(column, similarity.size))
 
     def gram_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -256,9 +252,8 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity(), id_co
     profiles = settle(texts.mapInArrow(profile, f"id {kind}, n long, name long"))
     # Equal sets go through the join as one document.
     first = settle(profiles.where("n > 0").groupBy("name", "n").agg(F.min("id").alias("id")))
-    keys = rows_with_ids(texts, first, "id").mapInArrow(part_keys, f"id {kind}, keys array<long>")
-    cells = repeated_keys(keys, first.agg(F.sum("n")).first()[0] or 0).select(
-        "id", F.col("key").alias("part"))
+    cells = repeated_keys(rows_with_ids(texts, first, "id"), part_keys,
+                          first.agg(F.sum("n")).first()[0] or 0).withColumnRenamed("key", "part")
     pivots = cells.groupBy("part").agg(F.min("id").alias("pivot"), F.max("id").alias("last"),
                                         F.count("*").alias("sets"))
     size_class = F.col("part").bitwiseAND(63)

@@ -8,7 +8,7 @@ their documents. A key costs about five bytes of disk and three of traffic.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +26,14 @@ SPARE_BITS = 16
 BLOCK_KEYS, OWNER_KEYS = 1 << 17, 1 << 21
 
 
-def repeated_keys(rows: DataFrame, total: int) -> DataFrame:
-    """``(id, key)`` for the keys of ``rows`` (id, keys) that occur in more than one row.
+def repeated_keys(rows: DataFrame, keys_of: Callable[[pa.Array], Iterable[np.ndarray]],
+                  total: int) -> DataFrame:
+    """``(id, key)`` for the keys of ``rows`` (id, value) that occur in more than one row.
 
-    ``keys`` are 64-bit hashes, distinct within a row and at least two of them, or none. Of a key,
-    the low TAG_BITS and as many high bits are returned as ``total`` (about the number of keys)
-    needs. None that repeats is missed; few others are listed.
+    ``keys_of`` turns a column of values into each one's keys: 64-bit hashes, distinct within a row
+    and at least two of them, or none. Of a key, the low TAG_BITS and as many high bits are returned
+    as ``total`` (about the number of keys) needs. None that repeats is missed; few others are
+    listed.
     """
     bits = min(max(total, 1).bit_length() + SPARE_BITS, 62 - TAG_BITS)
     shift = bits + TAG_BITS - (total // OWNER_KEYS).bit_length()
@@ -41,13 +43,13 @@ def repeated_keys(rows: DataFrame, total: int) -> DataFrame:
         """Blocks of documents: their ids, and all keys in order with the place of each one's id."""
         number = 0
         for batch in batches:
-            lists = batch.column("keys")
-            ends = np.cumsum(np.append(0, lists.value_lengths().fill_null(0).to_numpy()))
-            keys, lo = lists.flatten().to_numpy().view(np.uint64), 0
+            lists = [*keys_of(batch.column(1))]
+            ends = np.cumsum([0, *map(len, lists)])
+            lo = 0
             while lo < batch.num_rows:
                 hi = max(int(np.searchsorted(ends, ends[lo] + BLOCK_KEYS, "right")) - 1, lo + 1)
                 full = lo + np.flatnonzero(np.diff(ends[lo:hi + 1]))
-                own = keys[ends[lo]:ends[hi]]
+                own = np.concatenate([np.zeros(0, np.uint64), *lists[lo:hi]])
                 short = ((own >> np.uint64(64 - bits) << np.uint64(TAG_BITS))
                          | own & np.uint64((1 << TAG_BITS) - 1)).astype(np.int64)
                 place = np.repeat(np.arange(len(full)), ends[full + 1] - ends[full])
@@ -96,7 +98,7 @@ def repeated_keys(rows: DataFrame, total: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [ids.take(pa.array(place[found])), pa.array(keys[found])], ["id", "key"])
 
-    packed = settle(rows.select("id", "keys").mapInArrow(
+    packed = settle(rows.mapInArrow(
         pack, f"block string, ids array<{kind}>, codes binary, places binary"))
     marks = (packed.select("block", "codes").mapInArrow(send, "block string, owner long, codes binary")
              .groupBy("owner").applyInArrow(answer, "block string, owner long, several binary")

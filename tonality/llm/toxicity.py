@@ -26,6 +26,8 @@ ROUNDS, BATCH, RATE = 14, 128, 0.01
 LEAST_DRAWN = 500
 # Rounds that start with a new search for each document's worst window.
 SEARCH_ROUNDS = (2, 4, 7, 10)
+# Text that is scored at once, which bounds the memory of its words' vectors.
+SCORED_BYTES = 1 << 19
 # A vector is learned only for words and affixes of this many training documents.
 LEAST_DOCUMENTS = 3
 # Leading (positive) or trailing (negative) bytes of a word that have vectors of their own.
@@ -248,7 +250,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None, id_col: str = "
     """Each row's id and ``score`` (0 to 1). Without words, or without a model, the score is 0."""
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in chunks(batch.column(1)):
+            for chunk in chunks(batch.column(1), SCORED_BYTES):
                 values = model.score(chunk) if model else np.zeros(len(chunk))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(chunk.first, len(chunk)), pa.array(values, pa.float64())],
@@ -266,7 +268,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel | None, threshold: float,
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            mild = [model.score(chunk) < threshold for chunk in chunks(batch.column(position))]
+            mild = [model.score(chunk) < threshold for chunk in chunks(batch.column(position), SCORED_BYTES)]
             yield batch.filter(pa.array(np.concatenate(mild))) if mild else batch
 
     return docs.mapInArrow(keep, docs.schema) if model else docs
