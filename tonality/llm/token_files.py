@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ IDS_MAGIC, TABLE_MAGIC, FOOTER_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 # Stands for a document without an id, which comes first in order.
 NO_ID = -1 << 63
-# Words whose ids a task remembers before it starts afresh.
+# Words whose ids a worker remembers; beyond it, the half learned last is forgotten.
 REMEMBERED_WORDS = 700_000
 # Text that is encoded at once: the more, the more often its words repeat.
 ENCODED_BYTES = 1 << 23
@@ -95,8 +96,8 @@ class TextEncoder:
         split = pc.ascii_split_whitespace(texts)
         coded = split.flatten().dictionary_encode()
         distinct = coded.dictionary.to_pylist()
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
+        if len(self._known) > REMEMBERED_WORDS:      # frequent words were learned first
+            self._known = dict(islice(self._known.items(), REMEMBERED_WORDS // 2))
         self._learn([w for w in distinct if w and w not in self._known])
         self._known[""] = b""                    # white space at either end of a text
         ids = pa.array(map(self._known.__getitem__, distinct), pa.large_binary()).take(coded.indices)
