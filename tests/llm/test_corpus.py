@@ -377,11 +377,15 @@ def test_toxicity_on_held_out_texts(spark):
             for _ in range(3):
                 text.insert(rnd.randrange(len(text)), rnd.choice(insults))
         rows.append((i, " ".join(text), int(i % 3 == 0)))
-    docs = spark.createDataFrame([*rows, (900, None, None), (901, "", 1)],
+    respelled = [" ".join([*t.split()[:40], "slopqox grumblawit dunderpig", *t.split()[40:]])
+                 for i, t, y in rows[240:] if not y]
+    rare = [*enumerate(respelled, 1000), (990, "x" * 3_000_000), (991, "be far " * 200_000)]
+    docs = spark.createDataFrame([*rows, (900, None, None), (901, "", 1), *[(*r, None) for r in rare]],
                                  "doc_id long, text string, toxic int")
     model = train_toxicity(docs.select("doc_id", "text"), docs.where("doc_id < 240"))
     got = _by_id(score_toxicity(docs, model))
     right = [(got[i].score >= 0.7) == bool(y) for i, _, y in rows[240:]]
     assert np.mean(right) > 0.9 and got[900].score == got[901].score == 0
+    assert np.mean([got[i].score >= 0.7 for i in range(1000, 1000 + len(respelled))]) > 0.9
     assert drop_toxic(docs, model, 0.7).columns == docs.columns
     assert train_toxicity(docs, docs.where("toxic = 1")) is None

@@ -98,6 +98,13 @@ class SpanHasher:
         return mix((self._sums[ends] - self._sums[starts]) * self._down[starts])
 
 
+def ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of several ranges, and the range that each belongs to."""
+    size = ends - starts
+    owner = np.repeat(np.arange(len(size)), size)
+    return np.arange(len(owner)) + (starts - np.cumsum(size) + size)[owner], owner
+
+
 @dataclass
 class Words:
     """Word spans of a chunk; text i holds words ``first[i]`` to ``first[i + 1] - 1``."""

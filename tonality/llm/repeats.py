@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tonality.llm.bytetext import SpanHasher, chunks
+from tonality.llm.bytetext import SpanHasher, chunks, ranges
 from tonality.llm.common import BROADCAST_IDS, rows_with_ids, settle, store
 
 LENGTH, PIECE = 50, 24
@@ -45,13 +45,6 @@ def _runs(values: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.flatnonzero(values[1:] != values[:-1]) + 1, [len(values)]])
 
 
-def _ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All numbers of several ranges, and the range that each belongs to."""
-    size = ends - starts
-    owner = np.repeat(np.arange(len(size)), size)
-    return np.arange(len(owner)) + (starts - np.cumsum(size) + size)[owner], owner
-
-
 def transform(data: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Start positions in the order of their next ``depth`` bytes or more (cyclic), and for each
     the byte before it: the Burrows-Wheeler transform up to that depth."""
@@ -83,7 +76,7 @@ def divided(before: np.ndarray, length: int) -> np.ndarray:
     for _ in range(1, length):
         if not len(left):
             break
-        rank, owner = _ranges(left, right)
+        rank, owner = ranges(left, right)
         longer = to_rank[rank]
         order = np.argsort(longer)
         longer, owner = longer[order], owner[order]
@@ -103,7 +96,7 @@ def first_owners(texts: list[bytes], owners: np.ndarray, length: int) -> list[np
     sizes = np.array([len(t) for t in texts])
     starts = np.cumsum(sizes + 1) - sizes - 1
     order, before = transform(data, length)
-    at, text = _ranges(starts, starts + sizes - length + 1)
+    at, text = ranges(starts, starts + sizes - length + 1)
     none = np.iinfo(np.int64).max
     owner = np.full(len(data), none)
     owner[at] = owners[text]

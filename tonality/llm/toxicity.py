@@ -1,8 +1,9 @@
 """Toxicity scores from a small recurrent network over overlapping windows of words.
 
-Every word enters as the sum of learned vectors for the word itself and for its first and last
-characters, so unseen forms of a known insult still count. A bidirectional gated recurrent network
-reads each window, attention pools its states, and a document scores as its worst window. Labels
+Every word enters as the sum of a learned vector for the word itself and of one read from its
+characters: filters look at each character with its neighbours, and the strongest answer of each
+filter counts. So unseen forms and respellings of a known insult still count. A bidirectional gated
+recurrent network reads each window, attention pools its states, and a document scores as its worst window. Labels
 belong to whole documents, so each training round first finds every document's worst window with
 the weights so far and then learns from those windows.
 """
@@ -10,13 +11,14 @@ the weights so far and then learns from those windows.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonality.llm.bytetext import ALPHANUMERIC, LOWER, Chunk, SpanHasher, chunks, words
+from tonality.llm.bytetext import ALPHANUMERIC, LOWER, Chunk, SpanHasher, chunks, ranges, words
 
 WINDOW, STRIDE = 48, 32
 INPUT, HIDDEN, ROWS = 12, 12, 1 << 15
@@ -28,24 +30,43 @@ LEAST_DRAWN = 500
 SEARCH_ROUNDS = (2, 4, 7, 10)
 # Text that is scored at once, which bounds the memory of its words' vectors.
 SCORED_BYTES = 1 << 19
-# A vector is learned only for words and affixes of this many training documents.
+# A vector is learned only for words of this many training documents.
 LEAST_DOCUMENTS = 3
-# Leading (positive) or trailing (negative) bytes of a word that have vectors of their own.
-AFFIXES = (4, 6, -3)
+# Filters over characters (UTF-8 bytes), and how many neighbours they see on each side.
+FILTERS, BESIDE = 24, 2
+# Share of the words that are known by their characters alone while training.
+UNKNOWN = 0.5
+# Characters that are read at once.
+LETTER_BLOCK = 1 << 14
 
 
-def _features(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of the vector table for every word of a chunk, and the first word of each text."""
+@dataclass
+class Spellings:
+    """Distinct words as characters: word i is ``letters[starts[i]:ends[i]]``, between zeros."""
+
+    letters: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+
+    def places(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of all characters of the chosen words, and each one's word in ``chosen``."""
+        return ranges(self.starts[chosen], self.ends[chosen])
+
+
+def _features(chunk: Chunk) -> tuple[np.ndarray, np.ndarray, Spellings, np.ndarray]:
+    """Of every word in a chunk, its row in the vector table and its number among the spellings;
+    the spellings; and the first word of each text."""
     data = LOWER[chunk.data]
     found = words(chunk, data, ALPHANUMERIC)
-    hashed = SpanHasher(data)
-    spans = [(found.starts, found.ends)]
-    for n in AFFIXES:
-        spans.append((found.starts, np.minimum(found.starts + n, found.ends)) if n > 0 else
-                     (np.maximum(found.ends + n, found.starts), found.ends))
-    rows = [(hashed(*span) >> np.uint64(20)).astype(np.int64) % ROWS + k * ROWS
-            for k, span in enumerate(spans)]
-    return np.stack(rows, axis=1).astype(np.int32), found.first
+    hashes, at, number = np.unique(SpanHasher(data)(found.starts, found.ends), return_index=True,
+                                   return_inverse=True)
+    rows = ((hashes >> np.uint64(20)) % np.uint64(ROWS)).astype(np.int64)[number]
+    size = found.ends[at] - found.starts[at]
+    ends = np.cumsum(size + BESIDE)
+    letters = np.zeros(BESIDE + ends[-1] if len(at) else 0, np.uint8)
+    source, owner = ranges(found.starts[at], found.ends[at])
+    letters[np.arange(len(source)) + BESIDE * (owner + 1)] = data[source]
+    return rows, number, Spellings(letters, ends - size, ends), found.first
 
 
 def _windows(first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -69,7 +90,9 @@ class ToxicityModel:
         rng = np.random.default_rng(seed)
         normal = lambda *shape: rng.normal(0, 1 / np.sqrt(shape[0]), shape).astype(np.float32)
         self.weights = {"table": 0.1 * rng.standard_normal(
-            (ROWS * (1 + len(AFFIXES)), INPUT)).astype(np.float32)}
+            (ROWS, INPUT)).astype(np.float32),
+            "letters": rng.normal(0, 0.1, ((2 * BESIDE + 1) * 256, FILTERS)).astype(np.float32),
+            "spelling": 0.2 * normal(FILTERS, INPUT)}
         for side in "fb":
             self.weights |= {f"x{side}": normal(INPUT, 3 * HIDDEN), f"h{side}":
                              normal(HIDDEN, 3 * HIDDEN), f"c{side}": np.zeros(3 * HIDDEN, np.float32)}
@@ -105,9 +128,40 @@ class ToxicityModel:
             keep.update(kept, states=states, seen=seen, share=share, pooled=pooled)
         return pooled @ w["out"] + w["bias"]
 
-    def _gradients(self, rows: np.ndarray, mask: np.ndarray, label: np.ndarray) -> dict:
+    def _answers(self, letters: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """What each filter says at some places."""
+        return sum(self.weights["letters"][k * 256 + letters[place + k - BESIDE].astype(np.int64)]
+                   for k in range(2 * BESIDE + 1))
+
+    def _spell(self, spellings: Spellings, chosen: np.ndarray) -> np.ndarray:
+        """The strongest answer of each filter in each of the chosen words, from -1 to 1."""
+        place, owner = spellings.places(chosen)
+        strongest = np.full((len(chosen), FILTERS), -np.inf, np.float32)
+        for lo in range(0, len(place), LETTER_BLOCK):
+            word = owner[lo:lo + LETTER_BLOCK]
+            begins = np.flatnonzero(np.diff(word, prepend=-1))
+            answers = np.maximum.reduceat(
+                self._answers(spellings.letters, place[lo:lo + LETTER_BLOCK]), begins)
+            strongest[word[begins]] = np.maximum(strongest[word[begins]], answers)
+        return np.tanh(strongest)
+
+    def _spelling_gradients(self, spellings: Spellings, chosen: np.ndarray, strongest: np.ndarray,
+                            to_word: np.ndarray) -> dict:
+        """Gradients of the filters, from those of the chosen words' vectors."""
+        place, owner = spellings.places(chosen)
+        at, filter_ = np.nonzero(np.tanh(self._answers(spellings.letters, place)) == strongest[owner])
+        slope = (to_word @ self.weights["spelling"].T * (1 - strongest ** 2))[owner[at], filter_]
+        grad = [np.bincount(spellings.letters[place[at] + k - BESIDE].astype(np.int64) * FILTERS
+                            + filter_, slope, 256 * FILTERS) for k in range(2 * BESIDE + 1)]
+        return {"spelling": strongest.T @ to_word,
+                "letters": np.concatenate(grad).reshape(-1, FILTERS).astype(np.float32)}
+
+    def _gradients(self, rows: np.ndarray, number: np.ndarray, spellings: Spellings,
+                   known: np.ndarray, mask: np.ndarray, label: np.ndarray) -> dict:
         w, n, keep = self.weights, HIDDEN, {}
-        x = w["table"][rows].sum(2)
+        chosen, word = np.unique(number, return_inverse=True)
+        strongest = self._spell(spellings, chosen)
+        x = w["table"][rows] * known + (strongest @ w["spelling"])[word.reshape(rows.shape)]
         logit = self._forward(x, mask, keep)
         error = ((_sigmoid(logit) - label) / len(label)).astype(np.float32)
         states, seen, share = keep["states"], keep["seen"], keep["share"]
@@ -138,16 +192,17 @@ class ToxicityModel:
                 to_x[t] += from_x @ w[f"x{side}"].T
                 carried = carried * (1 - update) + from_h @ w[f"h{side}"].T
         # Only the rows in use have a gradient: their numbers, and one vector for each.
-        used = np.broadcast_to((to_x * mask)[:, :, None], (*rows.shape, INPUT)).reshape(-1, INPUT)
+        to_x = (to_x * mask).reshape(-1, INPUT)
         self.used, row = np.unique(rows, return_inverse=True)
-        grad["table"] = np.zeros((len(self.used), INPUT), used.dtype)
-        np.add.at(grad["table"], row.reshape(-1), used)
-        return grad
-
-    def window_logits(self, rows: np.ndarray, start: np.ndarray, length: np.ndarray,
-                      block: int = 1024) -> np.ndarray:
-        """Logit of every window over the words whose table rows are ``rows``."""
-        vectors = sum(self.weights["table"][feature] for feature in rows.T)
+        grad["table"] = _sum_by(row.reshape(-1), to_x * known.reshape(-1, 1), len(self.used))
+        return grad | self._spelling_gradients(spellings, chosen, strongest,
+                                               _sum_by(word.reshape(-1), to_x, len(chosen)))
+
+    def window_logits(self, rows: np.ndarray, number: np.ndarray, spellings: Spellings,
+                      start: np.ndarray, length: np.ndarray, block: int = 1024) -> np.ndarray:
+        """Logit of every window over words given by table row and by number of their spelling."""
+        spelled = self._spell(spellings, np.arange(len(spellings.ends))) @ self.weights["spelling"]
+        vectors = self.weights["table"][rows] + spelled[number]
         logits = np.empty(len(start), np.float32)
         for lo in range(0, len(start), block):
             at, mask = _positions(start[lo:lo + block], length[lo:lo + block])
@@ -156,38 +211,36 @@ class ToxicityModel:
 
     def score(self, chunk: Chunk) -> np.ndarray:
         """Probability that each text is toxic: that of its worst window, 0 without words."""
-        rows, first = _features(chunk)
+        *read, first = _features(chunk)
         text, start, length = _windows(first)
         worst = np.full(len(chunk), -np.inf)
-        np.maximum.at(worst, text, self.window_logits(rows, start, length))
+        np.maximum.at(worst, text, self.window_logits(*read, start, length))
         return _sigmoid(worst)
 
     def fit(self, texts: list[str], labels: np.ndarray, seed: int = 7) -> ToxicityModel:
         """Learn from whole texts with 0/1 labels (Adam; classes weigh the same)."""
-        rows, text, start, length, seen, base = [], [], [], [], 0, 0
+        parts, seen, base, known, letters = [], 0, 0, 0, 0
         for chunk in chunks(pa.array(texts, pa.string())):
-            chunk_rows, first = _features(chunk)
-            t, s, n = _windows(first)
-            rows.append(chunk_rows)
-            text.append(t + base)
-            start.append(s + seen)
-            length.append(n)
-            seen, base = seen + len(chunk_rows), base + len(chunk)
-        rows, text, start, length = map(np.concatenate, (rows, text, start, length))
+            rows, number, own, first = _features(chunk)
+            text, start, length = _windows(first)
+            parts.append((rows, number + known, text + base, start + seen, length,
+                          own.letters, own.starts + letters, own.ends + letters))
+            seen, base = seen + len(rows), base + len(chunk)
+            known, letters = known + len(own.ends), letters + len(own.letters)
+        rows, number, text, start, length, *spelled = map(np.concatenate, zip(*parts, strict=True))
+        spellings = Spellings(*spelled)
         begins = np.diff(text, prepend=-1) > 0
         worded = labels[text[begins]]                           # texts without words drop out
         in_text = np.searchsorted(start[begins], np.arange(len(rows)), "right")
         seen_in = np.zeros((2, len(self.weights["table"])), np.int64)
-        for feature in rows.T:                                  # documents of each class that have it
-            pairs = np.unique(feature.astype(np.int64) * (base + 1) + in_text)
-            np.add.at(seen_in, (worded[pairs % (base + 1) - 1], pairs // (base + 1)), 1)
+        pairs = np.unique(rows * (base + 1) + in_text)          # documents of each class with a word
+        np.add.at(seen_in, (worded[pairs % (base + 1) - 1], pairs // (base + 1)), 1)
         common = sum(seen_in) >= LEAST_DOCUMENTS
         self.weights["table"] *= common[:, None]
-        # The first windows to learn from hold the word or affix most typical of toxic texts.
+        # The first windows to learn from hold the word most typical of toxic texts.
         shares = [(n + 0.5) / (np.sum(worded == k) + 1) for k, n in enumerate(seen_in)]
         typical = np.where(common, np.log(shares[1] / shares[0]), 0)
-        self.weights["table"][:, 0] = typical / 2               # a start that needs few examples
-        typical = np.maximum.reduce([typical[feature] for feature in rows.T])
+        typical = typical[rows]
         rng, step = np.random.default_rng(seed), 0
         moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in self.weights.items()}
         group = np.cumsum(begins) - 1
@@ -197,14 +250,16 @@ class ToxicityModel:
                                .max(0) for lo in range(0, len(start), 1024)])
         for turn in range(ROUNDS):
             if turn in SEARCH_ROUNDS:
-                rank = self.window_logits(rows, start, length)
+                rank = self.window_logits(rows, number, spellings, start, length)
             order = np.lexsort((rank, group))
             worst = order[np.append(np.flatnonzero(np.diff(group[order])), len(order) - 1)]
             drawn = np.concatenate([np.resize(rng.permutation(c), size) for c in by_class])
             for chosen in np.array_split(rng.permutation(drawn), -(-len(drawn) // BATCH)):
                 window = worst[chosen]
                 at, mask = _positions(start[window], length[window])
-                grad = self._gradients(rows[at], mask, labels[text[window]].astype(np.float32))
+                known = (rng.random((*at.shape, 1)) >= UNKNOWN).astype(np.float32)
+                grad = self._gradients(rows[at], number[at], spellings, known, mask,
+                                       labels[text[window]].astype(np.float32))
                 step += 1
                 grad["table"] *= common[self.used, None]
                 scale = RATE * np.sqrt(1 - 0.99 ** step) / (1 - 0.9 ** step)
@@ -218,6 +273,13 @@ class ToxicityModel:
         return self
 
 
+def _sum_by(group: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
+    """The sum of the rows of ``values`` in each group."""
+    cell = group[:, None] * INPUT + np.arange(INPUT)
+    return np.bincount(cell.reshape(-1), values.reshape(-1), count * INPUT).reshape(
+        count, INPUT).astype(np.float32)
+
+
 def _positions(start: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Word numbers (time, window) and a mask (time, window, 1) that is 0 beyond a window's end."""
     step = np.arange(int(length.max(initial=1)))[:, None]
