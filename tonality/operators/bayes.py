@@ -76,18 +76,16 @@ class NaiveBayesModel:
         counts = term_counts(docs, [id_col], terms)
         joined = join_on_term(counts, self.terms, self.hot_cut).withColumn(
             "_raw", F.col("count") * F.col("idf"))
+        # One running sum per class is combined before and after the shuffle, however long the text.
         sums = joined.groupBy(id_col).agg(
             F.sum(F.col("_raw") * F.col("_raw")).alias("_ss"),
-            F.collect_list(F.struct("_raw", "log_theta")).alias("_terms"),
+            *[F.sum(F.col("_raw") * F.get("log_theta", F.lit(k))).alias(f"_sum{k}")
+              for k in range(len(self.classes))],
         )
         scored = docs.select(id_col).join(sums, id_col, "left")
-        # A document's terms, folded into one score per class.
         norm = F.sqrt(F.col("_ss"))
-        scores = F.aggregate(
-            F.coalesce("_terms", F.array().cast(sums.schema["_terms"].dataType)),
-            _array(self.log_priors),
-            lambda total, term: F.zip_with(
-                total, term["log_theta"], lambda t, theta: t + term["_raw"] * theta / norm))
+        scores = F.array(*[F.lit(prior) + F.coalesce(F.col(f"_sum{k}") / norm, F.lit(0.0))
+                           for k, prior in enumerate(self.log_priors)])
         classes = _array(self.classes)
         return scored.select(id_col, scores.alias("scores")).withColumn(
             "prediction",
