@@ -3,9 +3,9 @@
 Every word enters as the sum of a learned vector for the word itself and of one read from its
 characters: filters look at each character with its neighbours, and the strongest answer of each
 filter counts. So unseen forms and respellings of a known insult can still count. A bidirectional
-gated recurrent network reads each window, attention pools its states, and a document scores as its worst window. Labels
-belong to whole documents, so each training round first finds every document's worst window with
-the weights so far and then learns from those windows.
+gated recurrent network reads each window, attention pools its states, and a document scores as its
+worst window. Labels belong to whole documents, so each training round first finds every document's
+worst window with the weights so far and then learns from those windows.
 """
 
 from __future__ import annotations
