@@ -147,3 +147,37 @@ def test_tuning_keeps_a_model_to_score_with(spark, small_dir, tmp_path):
                                  .withColumn("tokens", tokens))
     right = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("int"))).first()[0]
     assert right == pytest.approx(next(r.test_accuracy for r in rows if r.chosen))
+
+
+def test_learning_curve_against_dense_models(spark):
+    rows = _reviews(300, 4)
+    got = {r.parts: r for r in monitoring.learning_curve(spark.createDataFrame(rows, SCHEMA)).collect()}
+    test = [r for r in rows if r[0] % 5 == 0]
+    assert sorted(got) == [1, 2, 4, 8, 16, 31]
+    for parts, row in got.items():
+        train = [r for r in rows if r[0] % 5 and r[0] % 31 < parts]
+        margins = [m if r[2] else -m for m, r in zip(_margins(train, test), test, strict=True)]
+        assert (row.n_train, row.n_test) == (len(train), len(test))
+        assert row.log_loss == pytest.approx(np.mean([math.log1p(math.exp(-m)) for m in margins]), rel=1e-4)
+        close = sum(abs(m) < 1e-3 for m in margins)
+        assert abs(row.accuracy * len(test) - sum(m > 0 for m in margins)) <= close + 1e-6
+    assert monitoring.learning_curve(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_error_slices_sum_up_the_audit(spark):
+    # Made-up reviews with negations inside and outside of words.
+    extra = [(1000 + i, text, i % 2, None, None) for i, text in enumerate(
+        ["I DON'T like it", "note it", "No!", "no_", "word " * 99, "word " * 100, "say no " * 50])]
+    docs = spark.createDataFrame(_reviews(150, 5) + extra, SCHEMA)
+    chance = {r.review_id: r.label_probability for r in monitoring.own_label_probability(docs).collect()}
+    want = {}
+    for r in docs.collect():
+        text = (r.text or "").lower()
+        n = len(re.findall(r"\w\w+", text))
+        band = "0-9" if n < 10 else "10-99" if n < 100 else "100+"
+        key = r.label, band, bool(re.search(r"(?<!\w)(no|don't)(?!\w)", text))
+        want.setdefault(key, []).append(chance[r.review_id])
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in monitoring.error_slices(docs, ["no", "don't"]).collect()}
+    assert got.keys() == want.keys()
+    for key, values in want.items():
+        assert got[key] == pytest.approx((len(values), sum(v < 0.5 for v in values), np.mean(values)))

@@ -14,6 +14,7 @@ All of them are SQL expressions, so they run in the JVM inside generated code, w
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -54,6 +55,18 @@ def remove_stop_words(tokens: Column | str, words: Sequence[str]) -> Column:
     return F.filter(_col(tokens), lambda t: ~t.isin(stop))
 
 
+def contains_word(c: Column | str, words: Sequence[str]) -> Column:
+    """Whether the lower-cased text holds one of the words (of a short list) as a word of its own.
+
+    No letter, number or underscore may touch it. Unlike tokens, words may hold apostrophes.
+    """
+    quoted = "|".join(re.escape(w) for w in sorted(set(words)) if w)
+    if not quoted:
+        return F.lit(False)
+    edge = r"[\p{L}\p{N}_]"
+    return F.coalesce(F.lower(_col(c)).rlike(f"(?<!{edge})(?:{quoted})(?!{edge})"), F.lit(False))
+
+
 def bigrams(tokens: Column | str) -> Column:
     """Adjacent token pairs joined by one space; arrays shorter than two give an empty array.
 

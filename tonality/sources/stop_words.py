@@ -15,4 +15,13 @@ def load_stop_words(table: DataFrame, keep_negations: bool = False, word: str =
     rows = table.where(F.col(word).isNotNull())
     if keep_negations:
         rows = rows.where(~F.coalesce(F.col(negation), F.lit(False)))
+    return _lowered(rows, word)
+
+
+def load_negations(table: DataFrame, word: str = "word", negation: str = "is_negation") -> list[str]:
+    """Lower-cased stop words flagged as negations."""
+    return _lowered(table.where(F.col(word).isNotNull() & F.col(negation)), word)
+
+
+def _lowered(rows: DataFrame, word: str) -> list[str]:
     return sorted(r["w"] for r in rows.select(F.lower(F.col(word)).alias("w")).distinct().collect())
