@@ -32,7 +32,7 @@ ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 # Stands for a document without an id, which comes first in order.
 NO_ID = -1 << 63
 # Words whose ids a worker remembers; beyond it, the half learned last is forgotten.
-REMEMBERED_WORDS = 700_000
+REMEMBERED_WORDS = 600_000
 # Text that is encoded at once: the more, the more often its words repeat.
 ENCODED_BYTES = 1 << 23
 
