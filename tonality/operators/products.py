@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tonality.functions.text import tokenize_words
 from tonality.operators.features import (
-    count_documents,
     hot_term_cut,
     join_on_term,
     normalised_weights,
@@ -51,7 +50,7 @@ def complaint_terms(docs: DataFrame, top: int = 10, least: int = 3) -> DataFrame
     products = store_table(docs.groupBy("product_id").agg(F.count("*").alias("n_reviews")))
     total = products.agg(F.coalesce(F.sum("n_reviews"), F.lit(0))).first()[0]
     others = F.lit(total) - F.col("n_reviews")
-    held = join_on_term(pairs.where(F.col("n_with") >= least), terms, hot_term_cut(terms, total))
+    held = join_on_term(pairs.where(F.col("n_with") >= least), terms, hot_term_cut(terms))
     scored = held.join(products, "product_id").withColumn(
         "other_with", F.col("df") - F.col("n_with")).where(
         F.col("n_with") / F.col("n_reviews") > F.try_divide("other_with", others)).withColumn(
@@ -61,12 +60,11 @@ def complaint_terms(docs: DataFrame, top: int = 10, least: int = 3) -> DataFrame
         "product_id", "rank", "term", "n_with", "n_reviews", "other_with", "score")
 
 
-def typical_reviews(docs: DataFrame, vocabulary: DataFrame, n_docs: int, longest: int = 50) -> DataFrame:
+def typical_reviews(docs: DataFrame, vocabulary: DataFrame, longest: int = 50) -> DataFrame:
     """The short review nearest to the centre of each product's positive and negative reviews.
 
     ``docs``: one row per ``review_id``, with ``product_id``, ``polarity`` and ``text``. Reviews are
-    unit TF-IDF vectors over ``vocabulary`` (fitted on ``n_docs`` documents), and a group's centre is
-    their sum. Reviews of 1 to ``longest`` words can be chosen; of the nearest (within 1e-9) it is
+    unit TF-IDF vectors over ``vocabulary``, and a group's centre is their sum. Reviews of 1 to ``longest`` words can be chosen; of the nearest (within 1e-9) it is
     the one with the smallest id. Groups without a short review have no row.
     """
     group = F.concat_ws(":", "product_id", "polarity").alias("group")
@@ -75,7 +73,7 @@ def typical_reviews(docs: DataFrame, vocabulary: DataFrame, n_docs: int, longest
         "short", F.size("words") <= longest)
     carry = ["group", "short"]
     weights = store_table(normalised_weights(
-        term_counts(tokens, ["review_id"], "words", carry), vocabulary, ["review_id"], carry, n_docs)
+        term_counts(tokens, ["review_id"], "words", carry), vocabulary, ["review_id"], carry)
         .withColumn("term", F.struct("group", "term")))
     centres = store_table(weights.groupBy("term").agg(
         F.sum("weight").alias("mass"), F.count("*").alias("df")))
@@ -83,7 +81,7 @@ def typical_reviews(docs: DataFrame, vocabulary: DataFrame, n_docs: int, longest
     lengths = centres.groupBy(F.col("term.group").alias("group")).agg(
         F.sqrt(F.sum(F.col("mass") * F.col("mass"))).alias("length"))
     near = store_table(
-        join_on_term(weights.where("short"), centres, hot_term_cut(centres, count_documents(docs)))
+        join_on_term(weights.where("short"), centres, hot_term_cut(centres))
         .groupBy("review_id", "group").agg(F.sum(F.col("weight") * F.col("mass")).alias("dot")))
     nearest = near.groupBy("group").agg(F.max("dot").alias("best")).join(lengths, "group")
     chosen = join_unique(near, nearest, "group").where(

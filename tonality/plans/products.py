@@ -30,8 +30,8 @@ def product_complaint_terms(spark: SparkSession, root: str) -> DataFrame:
 
 def product_typical_reviews(spark: SparkSession, root: str) -> DataFrame:
     """The most typical short positive and negative review of each product, to quote on its page."""
-    vocabulary, n = fit_vocabulary(reviews(spark, root).where("text IS NOT NULL"), tokenize_words("text"))
-    return products.typical_reviews(_product_reviews(spark, root, -1, 1), vocabulary, n)
+    vocabulary, _ = fit_vocabulary(reviews(spark, root).where("text IS NOT NULL"), tokenize_words("text"))
+    return products.typical_reviews(_product_reviews(spark, root, -1, 1), vocabulary)
 
 
 _DOCS = f"""docs AS (
