@@ -149,3 +149,20 @@ def test_hashed_logreg_fit_laws(spark, odd_dir):
     p = y.mean()
     intercept_only = -(p * math.log(p) + (1 - p) * math.log(1 - p))
     assert loss < intercept_only
+
+
+def test_the_driver_gets_one_vector_per_pass(spark, monkeypatch):
+    monkeypatch.setattr(exact_logreg, "BLOCK", 4)
+    # Six partitions, each with one document that holds two of ten features.
+    count, unit = np.ones(2), np.ones(1)
+    rows = [(np.array([k, 9], np.int32).tobytes(), count.tobytes(), np.array([2], np.int32).tobytes(),
+             unit.tobytes(), unit.tobytes(), unit.tobytes()) for k in range(6)]
+    table = spark.createDataFrame(
+        rows, "idx binary, val binary, sizes binary, y binary, used binary, scale binary").repartition(6)
+    received, to_arrow = [], type(table).toArrow
+    monkeypatch.setattr(type(table), "toArrow", lambda df: received.append(to_arrow(df)) or received[-1])
+    loss, gradient, diagonal = exact_logreg._pass(table, np.ones((1, 10)), {0: (np.zeros(11), None)})[0]
+    assert [t.num_rows for t in received] == [3]
+    assert loss == pytest.approx(6 * math.log(2))
+    assert gradient.tolist() == [-0.5] * 6 + [0.0] * 3 + [-3.0, -3.0]
+    assert np.allclose(diagonal, [0.25] * 6 + [0.0] * 3 + [1.5, 1.5], rtol=1e-3)
