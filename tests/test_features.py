@@ -32,3 +32,11 @@ def test_weights_have_unit_norm_for_any_cut(spark, cut):
     got = {(r.id, r.term): r.weight for r in
            features.normalised_weights(counts, vocabulary, ["id"], hot_cut=cut).collect()}
     assert got == pytest.approx({(1, "a"): 3 / math.sqrt(25), (1, "b"): 4 / math.sqrt(25), (2, "b"): 1.0})
+
+
+@pytest.mark.parametrize("cut", [None, 1, 2])
+def test_norms_cover_documents_with_known_terms(spark, cut):
+    counts = spark.createDataFrame([(1, "a", 3), (1, "b", 2), (1, "new", 5), (2, "b", 1), (3, "new", 1)],
+                                   "id long, term string, count long")
+    vocabulary = spark.createDataFrame([("a", 2, 1.0), ("b", 1, 2.0)], "term string, df long, idf double")
+    assert dict(map(tuple, features.document_norms(counts, vocabulary, ["id"], cut).collect())) == {1: 5, 2: 2}

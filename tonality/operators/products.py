@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from tonality.functions.text import tokenize_words
 from tonality.operators.features import (
+    document_norms,
     hot_term_cut,
     join_on_term,
-    normalised_weights,
     term_counts,
 )
 from tonality.operators.skew import join_unique
@@ -60,31 +60,53 @@ def complaint_terms(docs: DataFrame, top: int = 10, least: int = 3) -> DataFrame
         "product_id", "rank", "term", "n_with", "n_reviews", "other_with", "score")
 
 
-def typical_reviews(docs: DataFrame, vocabulary: DataFrame, longest: int = 50) -> DataFrame:
+def typical_reviews(docs: DataFrame, vocabulary: DataFrame, longest: int = 50,
+                    large: int = 100_000) -> DataFrame:
     """The short review nearest to the centre of each product's positive and negative reviews.
 
     ``docs``: one row per ``review_id``, with ``product_id``, ``polarity`` and ``text``. Reviews are
-    unit TF-IDF vectors over ``vocabulary``, and a group's centre is their sum. Reviews of 1 to ``longest`` words can be chosen; of the nearest (within 1e-9) it is
-    the one with the smallest id. Groups without a short review have no row.
+    unit TF-IDF vectors over ``vocabulary``, and a group's centre is their sum. Reviews of 1 to
+    ``longest`` words can be chosen; of the nearest (within 1e-9) it is the one with the smallest id.
+    Groups without a short review have no row.
+
+    Texts are shuffled rather than weights, so that a group's reviews meet in one task. Only groups of
+    ``large`` or more reviews are spread over all tasks and summed up per term.
     """
     group = F.concat_ws(":", "product_id", "polarity").alias("group")
-    words = tokenize_words("text")
-    tokens = docs.select("review_id", group, words.alias("words")).withColumn(
-        "short", F.size("words") <= longest)
-    carry = ["group", "short"]
-    weights = store_table(normalised_weights(
-        term_counts(tokens, ["review_id"], "words", carry), vocabulary, ["review_id"], carry)
-        .withColumn("term", F.struct("group", "term")))
-    centres = store_table(weights.groupBy("term").agg(
-        F.sum("weight").alias("mass"), F.count("*").alias("df")))
-    groups = docs.groupBy("product_id", "polarity", group).agg(F.count("*").alias("n_reviews"))
-    lengths = centres.groupBy(F.col("term.group").alias("group")).agg(
-        F.sqrt(F.sum(F.col("mass") * F.col("mass"))).alias("length"))
-    near = store_table(
-        join_on_term(weights.where("short"), centres, hot_term_cut(centres))
-        .groupBy("review_id", "group").agg(F.sum(F.col("weight") * F.col("mass")).alias("dot")))
-    nearest = near.groupBy("group").agg(F.max("dot").alias("best")).join(lengths, "group")
-    chosen = join_unique(near, nearest, "group").where(
+    groups = store_table(docs.groupBy("product_id", "polarity", group).agg(F.count("*").alias("n_reviews")))
+    spread = [r[0] for r in groups.where(F.col("n_reviews") >= large).select("group").collect()]
+    total = groups.agg(F.coalesce(F.sum("n_reviews"), F.lit(0))).first()[0]
+    parts = total // large + docs.sparkSession.sparkContext.defaultParallelism
+    cut = hot_term_cut(vocabulary)
+    norms = document_norms(term_counts(docs, ["review_id"], tokenize_words("text")), vocabulary,
+                           ["review_id"], cut)
+    texts = store_table(docs.select("review_id", group, "text").join(norms, "review_id"))
+
+    def weights(some: DataFrame) -> DataFrame:
+        carry = ["group", "norm", "short"]
+        tokens = some.withColumn("words", tokenize_words("text")).withColumn(
+            "short", F.size("words") <= longest)
+        return join_on_term(term_counts(tokens, ["review_id"], "words", carry), vocabulary, cut).withColumn(
+            "weight", F.col("count") * F.col("idf") / F.col("norm")).select(
+            "review_id", "group", "short", "term", "weight")
+
+    def similar(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("group", "review_id", "short").agg(
+            F.sum(F.col("weight") * F.col("mass")).alias("dot"))
+
+    near = similar(weights(texts.where(~F.col("group").isin(spread)).repartition(parts, "group")).withColumn(
+        "mass", F.sum("weight").over(Window.partitionBy("group", "term"))))
+    if spread:
+        pairs = store_table(weights(texts.where(F.col("group").isin(spread))).withColumn(
+            "term", F.struct("group", "term")))
+        centres = store_table(pairs.groupBy("term").agg(
+            F.sum("weight").alias("mass"), F.count("*").alias("df")))
+        near = near.unionByName(similar(join_on_term(pairs, centres, hot_term_cut(centres))))
+    near = store_table(near)
+    # A centre's squared length is the sum of its products with the group's reviews.
+    nearest = near.groupBy("group").agg(F.sqrt(F.sum("dot")).alias("length"),
+                                        F.max(F.when(F.col("short"), F.col("dot"))).alias("best"))
+    chosen = join_unique(near.where("short"), nearest, "group").where(
         F.col("dot") / F.col("length") >= F.col("best") / F.col("length") - 1e-9).groupBy("group").agg(
         F.min(F.struct("review_id", (F.col("dot") / F.col("length")).alias("similarity"))).alias("pick"))
     return chosen.select("group", "pick.*").join(groups, "group").join(
