@@ -11,13 +11,15 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
 from tests.compare import duckdb_views
 from tests.test_linear import dense_optimum
 from tonality.functions.text import tokenize_words
 from tonality.operators import exact_logreg, monitoring
-from tonality.operators.linear import apply_hashed_logreg
+from tonality.operators.linear import apply_hashed_logreg, fit_hashed_logreg
+from tonality.operators.tuning import tune_hashed_logreg
 from tonality.plans import duckdb_sql as D
 from tonality.plans import models, monitoring as jobs
 
@@ -149,6 +151,30 @@ def test_tuning_keeps_a_model_to_score_with(spark, small_dir, tmp_path):
     assert right == pytest.approx(next(r.test_accuracy for r in rows if r.chosen))
 
 
+def test_settings_share_hashed_counts(spark, monkeypatch):
+    train = spark.createDataFrame([((r[1] or "").split(), float(r[2]), r[0] % 2) for r in _reviews(120, 5)],
+                                  "tokens array<string>, label double, fold int").cache()
+    settings, hashed, transform = [(16, 0.1), (16, 0.01), (64, 0.1)], [], HashingTF.transform
+    with monkeypatch.context() as patch:
+        patch.setattr(HashingTF, "transform",
+                      lambda self, *args: hashed.append(self.getNumFeatures()) or transform(self, *args))
+        tuned = tune_hashed_logreg(train, settings, 2)
+    assert hashed == [16, 64]
+
+    def accuracy(model, docs):
+        hit = (F.col("prediction") == F.col("label")).cast("int")
+        return apply_hashed_logreg(model, docs).agg(F.avg(hit)).first()[0]
+
+    means = [np.mean([accuracy(fit_hashed_logreg(train.where(F.col("fold") != k), num_buckets=buckets,
+                                                 reg_param=strength), train.where(F.col("fold") == k))
+                      for k in range(2)]) for buckets, strength in settings]
+    assert tuned.avgMetrics == pytest.approx(means)
+    buckets, strength = settings[int(np.argmax(means))]
+    plain = fit_hashed_logreg(train, num_buckets=buckets, reg_param=strength)
+    assert np.allclose(tuned.bestModel.stages[-1].coefficients.toArray(), plain.stages[-1].coefficients.toArray())
+    assert accuracy(tuned.bestModel, train) == accuracy(plain, train)
+
+
 def test_learning_curve_against_dense_models(spark):
     rows = _reviews(300, 4)
     got = {r.parts: r for r in monitoring.learning_curve(spark.createDataFrame(rows, SCHEMA)).collect()}
