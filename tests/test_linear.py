@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark import RDD
 
 from tests.compare import duckdb_views
 from tests.murmur import bucket
@@ -152,17 +153,25 @@ def test_hashed_logreg_fit_laws(spark, odd_dir):
 
 
 def test_the_driver_gets_one_vector_per_pass(spark, monkeypatch):
+    """That vector has a few sums per block of features, and no value per feature."""
     monkeypatch.setattr(exact_logreg, "BLOCK", 4)
     # Six partitions, each with one document that holds two of ten features.
     count, unit = np.ones(2), np.ones(1)
-    rows = [(np.array([k, 9], np.int32).tobytes(), count.tobytes(), np.array([2], np.int32).tobytes(),
-             unit.tobytes(), unit.tobytes(), unit.tobytes()) for k in range(6)]
-    table = spark.createDataFrame(
-        rows, "idx binary, val binary, sizes binary, y binary, used binary, scale binary").repartition(6)
-    received, to_arrow = [], type(table).toArrow
-    monkeypatch.setattr(type(table), "toArrow", lambda df: received.append(to_arrow(df)) or received[-1])
-    loss, gradient, diagonal = exact_logreg._pass(table, np.ones((1, 10)), {0: (np.zeros(11), None)})[0]
-    assert [t.num_rows for t in received] == [3]
-    assert loss == pytest.approx(6 * math.log(2))
-    assert gradient.tolist() == [-0.5] * 6 + [0.0] * 3 + [-3.0, -3.0]
+    table = spark.sparkContext.parallelize([
+        (k, (np.array([k, 9], np.int32).tobytes(), np.array([2], np.int32).tobytes(), count.tobytes(),
+             unit.tobytes(), unit.tobytes(), unit.tobytes())) for k in range(6)]).partitionBy(6, int)
+    vocabulary = spark.range(10).selectExpr("cast(id as int) idx", "array(1D) idf")
+    first = exact_logreg._first_state(vocabulary, 1, 11)
+    state = exact_logreg._pass(table, first, {0: ("point", 0.0, 0.0)}, 11).persist()
+    blocks = [block for _, block in sorted(state.collect(), key=lambda item: item[0])]
+    assert [len(b["point"]) for b in blocks] == [4, 4, 3]
+    assert sum(b["answer"]["loss"] for b in blocks) == pytest.approx(6 * math.log(2))
+    assert np.concatenate([b["gradient"] for b in blocks]).tolist() == [-0.5] * 6 + [0.0] * 3 + [-3.0, -3.0]
+    diagonal = 1 / np.concatenate([b["scale"] for b in blocks]) - 1
     assert np.allclose(diagonal, [0.25] * 6 + [0.0] * 3 + [1.5, 1.5], rtol=1e-3)
+
+    received, collect = [], type(state).collect
+    monkeypatch.setattr(RDD, "collect", lambda rdd: received.append(collect(rdd)) or received[-1])
+    exact_logreg._solve(table, first, 1, 11, 1e-6)
+    assert len(received) > 2 and all(len(answers) == 3 for answers in received)
+    assert all(isinstance(v, float) for answers in received for _, sums in answers for v in sums.values())
